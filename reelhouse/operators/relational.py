@@ -56,11 +56,14 @@ def collect_sorted(df: DataFrame, key: str, value: str, out: str, distinct: bool
     if distinct:
         return df.groupBy(key).agg(F.array_sort(F.collect_set(value)).alias(out))
     counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    nested = counted.groupBy(key).agg(
-        F.array_sort(
-            F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))))
-        ).alias("_vn")
-    )
+    return lists_from_counts(counted, key, value, "_n", out)
+
+
+def lists_from_counts(counted: DataFrame, key: str, value: str, count: str, out: str) -> DataFrame:
+    """Per key, the sorted list holding each non-null value ``count`` times,
+    from rows already counted per (key, value)."""
+    pairs = F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), F.col(count).alias("n")))
+    nested = counted.groupBy(key).agg(F.array_sort(F.collect_list(pairs)).alias("_vn"))
     expanded = F.flatten(F.transform("_vn", lambda e: F.array_repeat(e["v"], e["n"].cast("int"))))
     return nested.select(key, expanded.alias(out))
 
