@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators.schema import bind_schema
 from reelhouse.schemas import text_schema
 
+# With Spark's default null marker '' a quoted empty field reads back as null.
+# A NUL character never occurs in delivery text, so with it as the marker only
+# an unquoted empty field is null and a quoted empty field stays ''.
+NULL_MARKER = "\u0000"
+
 _READ_OPTIONS = {
+    "nullValue": NULL_MARKER,
     "header": "true",
     "inferSchema": "false",
     "escape": '"',

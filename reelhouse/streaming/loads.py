@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from reelhouse.plans.warehouse import fact_ratings, fact_tags
 from reelhouse.schemas import RAW_RATINGS, RAW_TAGS
 from reelhouse.sources.catalog import ensure_database, quote_name, table_location
+from reelhouse.sources.csv import NULL_MARKER
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +38,7 @@ def read_csv_stream(spark: SparkSession, landing_dir: str, schema: StructType, m
         spark.readStream.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "false")
+        .option("nullValue", NULL_MARKER)
         .option("escape", '"')
         .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
