@@ -25,13 +25,18 @@ def local_time(ts: Column | str, tz: str = "UTC") -> Column:
     Null when ``ts`` is null or its wall-clock year falls outside 1 to 9999.
     """
     t = _col(ts)
-    utc = F.timestamp_add("SECOND", t, _epoch_ntz())
-    wall = utc if tz.upper() in ("UTC", "Z", "GMT") else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
-    in_range = t.between(F.lit(MIN_EPOCH_S), F.lit(MAX_EPOCH_S))
-    local = F.when(in_range, wall)
+    utc = F.when(in_calendar_range(t), F.timestamp_add("SECOND", t, _epoch_ntz()))
+    if tz.upper() in ("UTC", "Z", "GMT"):
+        return utc
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
     return F.when(F.year(local).between(1, 9999), local)
 
 
+def in_calendar_range(ts: Column | str) -> Column:
+    """True when epoch seconds fall in UTC years 1 to 9999."""
+    return _col(ts).between(F.lit(MIN_EPOCH_S), F.lit(MAX_EPOCH_S))
+
+
 def am_pm_of_hour(hour: Column) -> Column:
     """'AM' for hours 0-11, 'PM' for 12-23, null for a null hour."""
     return F.when(hour < 12, F.lit("AM")).when(hour >= 12, F.lit("PM"))

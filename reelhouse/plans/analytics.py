@@ -12,16 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.calendar import local_time
+from reelhouse.functions.calendar import in_calendar_range, local_time
 from reelhouse.functions.genres import movie_genre_pairs
-from reelhouse.functions.parse import parse_int, parse_long
+from reelhouse.functions.parse import STAR_VALUES, parse_int, parse_long
 from reelhouse.functions.titles import title_year
 from reelhouse.operators.ratings import catalogue_titles, movie_stats, valid_ratings
 from reelhouse.operators.relational import grouped_stats
 from reelhouse.operators.schema import parse_ratings
 from reelhouse.sources.raw import read_raw
 
-STAR_VALUES = [x / 2 for x in range(1, 11)]
 
 
 def _rank_top(df: DataFrame, order: list, n: int) -> DataFrame:
@@ -74,8 +73,7 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _with_utc_parts(valid: DataFrame) -> DataFrame:
-    local = local_time("ts", "UTC")
-    return valid.withColumn("_t", local).filter(F.col("_t").isNotNull())
+    return valid.filter(in_calendar_range("ts")).withColumn("_t", local_time("ts", "UTC"))
 
 
 def monthly_rating_trend(ratings: DataFrame) -> DataFrame:

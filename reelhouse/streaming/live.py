@@ -47,6 +47,9 @@ def _maintain(spark: SparkSession, result: DataFrame, table: str, checkpoint_loc
         .start()
     )
     query.awaitTermination()
+    # Batches were written through the stream's own session; drop this
+    # session's cached file listing of the table before reading it.
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
