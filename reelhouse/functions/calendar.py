@@ -1,10 +1,12 @@
 """Calendar parts of epoch-second event times, in an explicit time zone.
 
-The local wall-clock time is derived as a ``TIMESTAMP_NTZ`` value: the
-instant ``ts`` seconds after 1970-01-01 UTC, converted from UTC to ``tz``.
-Working on NTZ values makes every part independent of the session time
-zone, so results are the same on every cluster. Values outside years 1 to
-9999 give null rather than failing the job.
+For UTC, parts come from integer arithmetic: the day number and the second
+of the day of ``ts``, with the date built by ``date_from_unix_date``. For
+other zones the local wall-clock time is derived as a ``TIMESTAMP_NTZ``
+value: the instant ``ts`` seconds after 1970-01-01 UTC, converted from UTC
+to ``tz``. Neither path reads the session time zone, so results are the
+same on every cluster. Values outside years 1 to 9999 give null rather than
+failing the job.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def local_time(ts: Column | str, tz: str = "UTC") -> Column:
     """
     t = _col(ts)
     utc = F.when(in_calendar_range(t), F.timestamp_add("SECOND", t, _epoch_ntz()))
-    if tz.upper() in ("UTC", "Z", "GMT"):
+    if is_utc(tz):
         return utc
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
     return F.when(F.year(local).between(1, 9999), local)
@@ -37,6 +39,45 @@ def in_calendar_range(ts: Column | str) -> Column:
     return _col(ts).between(F.lit(MIN_EPOCH_S), F.lit(MAX_EPOCH_S))
 
 
+def is_utc(tz: str) -> bool:
+    return tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC")
+
+
+def _utc_second_of_day(ts: Column) -> Column:
+    return F.when(in_calendar_range(ts), F.pmod(ts, F.lit(86400)))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of epoch seconds; null outside years 1 to 9999."""
+    t = _col(ts)
+    days = ((t - _utc_second_of_day(t)) / F.lit(86400)).cast("int")
+    return F.date_from_unix_date(days)
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """UTC hour of day (0-23) of epoch seconds."""
+    return (_utc_second_of_day(_col(ts)) / F.lit(3600)).cast("int")
+
+
+def utc_minute(ts: Column | str) -> Column:
+    """UTC minute of the hour of epoch seconds."""
+    return ((_utc_second_of_day(_col(ts)) % F.lit(3600)) / F.lit(60)).cast("int")
+
+
+def _parts(t: Column, tz: str) -> dict[str, Column]:
+    if is_utc(tz):
+        date = utc_date(t)
+        return {
+            "year": F.year(date), "month": F.month(date), "dayOfMonth": F.dayofmonth(date),
+            "dayOfWeek": F.dayofweek(date), "hour": utc_hour(t), "minute": utc_minute(t),
+        }
+    local = local_time(t, tz)
+    return {
+        "year": F.year(local), "month": F.month(local), "dayOfMonth": F.dayofmonth(local),
+        "dayOfWeek": F.dayofweek(local), "hour": F.hour(local), "minute": F.minute(local),
+    }
+
+
 def am_pm_of_hour(hour: Column) -> Column:
     """'AM' for hours 0-11, 'PM' for 12-23, null for a null hour."""
     return F.when(hour < 12, F.lit("AM")).when(hour >= 12, F.lit("PM"))
@@ -54,26 +95,19 @@ def calendar_columns(ts: Column | str, tz: str = "UTC", compat: bool = False) ->
     milliseconds.
     """
     t = _col(ts)
-    local = local_time(t, tz)
-    hour = F.hour(local)
-    cols = {
-        "year": F.year(local),
-        "month": F.month(local),
-        "dayOfMonth": F.dayofmonth(local),
-        "dayOfWeek": F.dayofweek(local),
-        "hour": hour,
-    }
+    parts = _parts(t, tz)
+    cols = {k: parts[k] for k in ("year", "month", "dayOfMonth", "dayOfWeek", "hour")}
     if not compat:
-        cols["minute"] = F.minute(local)
-        cols["am_pm"] = am_pm_of_hour(hour)
+        cols["minute"] = parts["minute"]
+        cols["am_pm"] = am_pm_of_hour(parts["hour"])
     else:
         cols["dayOfWeek"] = cols["dayOfWeek"].cast("string")
-        cols["minitue"] = F.minute(local)
-        misread = local_time(F.floor(t / 1000).cast("bigint"), tz)
-        cols["am_pm"] = am_pm_of_hour(F.hour(misread))
+        cols["minitue"] = parts["minute"]
+        misread = F.floor(t / 1000).cast("bigint")
+        cols["am_pm"] = am_pm_of_hour(_parts(misread, tz)["hour"])
     return cols
 
 
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of epoch seconds, null outside years 1 to 9999."""
-    return F.to_date(local_time(ts, "UTC"))
+    return utc_date(ts)

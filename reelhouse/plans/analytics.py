@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.calendar import in_calendar_range, local_time
+from reelhouse.functions.calendar import in_calendar_range, utc_date, utc_hour
 from reelhouse.functions.genres import movie_genre_pairs
 from reelhouse.functions.parse import STAR_VALUES, parse_int, parse_long
 from reelhouse.functions.titles import title_year
@@ -22,7 +22,6 @@ from reelhouse.operators.schema import parse_ratings
 from reelhouse.sources.raw import read_raw
 
 
-
 def _rank_top(df: DataFrame, order: list, n: int) -> DataFrame:
     """The first ``n`` rows of ``df`` by ``order`` with rank 1..n. Each task
     keeps its own best ``n`` rows before one small final merge."""
@@ -73,7 +72,8 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _with_utc_parts(valid: DataFrame) -> DataFrame:
-    return valid.filter(in_calendar_range("ts")).withColumn("_t", local_time("ts", "UTC"))
+    """Valid rows within calendar range, with their UTC date as ``_t``."""
+    return valid.filter(in_calendar_range("ts")).withColumn("_t", utc_date("ts"))
 
 
 def monthly_rating_trend(ratings: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 def user_activity_stats(ratings: DataFrame) -> DataFrame:
     """Per user: valid ratings, distinct movies, mean, first and last time,
     and distinct UTC active days."""
-    v = valid_ratings(ratings).withColumn("_day", F.to_date(local_time("ts", "UTC")))
+    v = valid_ratings(ratings).withColumn("_day", utc_date("ts"))
     return v.groupBy("userId").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.countDistinct("movieId").alias("distinct_movies"),
@@ -127,7 +127,7 @@ def movies_per_release_year(movies: DataFrame) -> DataFrame:
 def weekday_hour_activity(ratings: DataFrame) -> DataFrame:
     """Valid ratings and mean per UTC day of week (1 Sunday) and hour."""
     v = _with_utc_parts(valid_ratings(ratings))
-    return v.groupBy(F.dayofweek("_t").alias("dayOfWeek"), F.hour("_t").alias("hour")).agg(
+    return v.groupBy(F.dayofweek("_t").alias("dayOfWeek"), utc_hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
 
@@ -142,7 +142,7 @@ def genre_year_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     year levels from the unjoined reduction, so the subtotals are never
     multiplied by genres.
     """
-    v = valid_ratings(ratings).withColumn("year", F.year(local_time("ts", "UTC")))
+    v = valid_ratings(ratings).withColumn("year", F.year(utc_date("ts")))
     per_movie_year = v.groupBy("movieId", "year").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.calendar import in_calendar_range, local_time
+from reelhouse.functions.calendar import in_calendar_range, utc_date
 from reelhouse.functions.parse import STAR_VALUES
 from reelhouse.operators.ratings import valid_ratings
 from reelhouse.sources.raw import read_raw
@@ -29,7 +29,7 @@ def approx_monthly_active_users(*deliveries: DataFrame, lg_k: int = 14) -> DataF
     raters over all deliveries. With ``lg_k`` = 14 the relative error is
     about 0.8%, and small months are counted exactly (the sketch keeps
     individual hashes until it fills)."""
-    v = valid_ratings(*deliveries).filter(in_calendar_range("ts")).withColumn("_t", local_time("ts", "UTC"))
+    v = valid_ratings(*deliveries).filter(in_calendar_range("ts")).withColumn("_t", utc_date("ts"))
     return (
         v.groupBy(F.year("_t").alias("year"), F.month("_t").alias("month"))
         .agg(F.hll_sketch_agg("userId", lg_k).alias("_sk"))
