@@ -36,12 +36,11 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, min_ratings: int = 5
     stats = movie_stats(valid_ratings(ratings)).filter(F.col("n_ratings") >= min_ratings)
     order = [F.desc("avg_rating"), F.desc("n_ratings"), F.asc("movieId")]
     top = _rank_top(stats, order, n)
-    # Titles are looked up for at most n ids: the ranked list is broadcast
-    # (its size is bounded by n) to filter the catalogue before grouping.
-    ids = F.broadcast(top.select("movieId"))
-    titles = catalogue_titles(movies.join(ids, parse_int(movies["movieId"]) == ids["movieId"], "left_semi"))
+    # Titles are reduced to one per catalogue id (movie grain, a small
+    # fraction of the rating volume) and joined to the ranked list, so the
+    # ratings are scanned once.
     return (
-        top.join(titles, "movieId", "left")
+        top.join(catalogue_titles(movies), "movieId", "left")
         .select("rank", "movieId", "title", "n_ratings", "avg_rating")
         .orderBy("rank")
     )

@@ -87,6 +87,16 @@ def movie_rating_summary(ratings: DataFrame) -> DataFrame:
     )
 
 
+def summary_from_facts(facts: DataFrame) -> DataFrame:
+    """The per-movie rating summary computed from rating facts (typed
+    movieId, rating and ts), equal to :func:`movie_rating_summary` of the raw
+    rows the facts were built from."""
+    return grouped_stats(
+        facts, ["movieId"], "rating", "ts",
+        names=("avg_rating", "total_rating", "no_rating", "first_rated_ts", "last_rated_ts"),
+    )
+
+
 def tag_movie_index(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """Inverted index from exact tag text to the titles of the tagged movies:
     inner join on the id text, then per tag the sorted list of titles, one
@@ -162,22 +172,20 @@ def build_warehouse(
     """Build and write all five warehouse tables, replacing a previous run's
     tables, and return (table_name, row_count) per written table.
 
-    Any failing job raises and fails the run. Row counts are read from the
-    written tables' metadata-light count, one scan each.
+    Any failing job raises and fails the run. Row counts are counted from
+    the written tables.
     """
     ensure_database(spark, database)
-    results = {
-        "dim_movies": dim_movies(movies),
-        "fact_ratings": fact_ratings(ratings, tz=tz),
-        "fact_tags": fact_tags(tags, tz=tz),
-        "movie_rating_summary": movie_rating_summary(ratings),
-        "tag_movie_index": tag_movie_index(movies, tags),
-    }
-    rows = []
-    for name in WAREHOUSE_TABLES:
-        table = f"{database}.{name}"
-        replace_table(results[name], table)
-        rows.append((name, spark.table(table).count()))
+    tables = {n: f"{database}.{n}" for n in WAREHOUSE_TABLES}
+    replace_table(dim_movies(movies), tables["dim_movies"])
+    replace_table(fact_ratings(ratings, tz=tz), tables["fact_ratings"])
+    replace_table(fact_tags(tags, tz=tz), tables["fact_tags"])
+    # The stored rating fact holds the parsed id, rating and time of every
+    # raw row, so the summary reads three typed columns instead of parsing
+    # the raw text a second time.
+    replace_table(summary_from_facts(spark.table(tables["fact_ratings"])), tables["movie_rating_summary"])
+    replace_table(tag_movie_index(movies, tags), tables["tag_movie_index"])
+    rows = [(name, spark.table(tables[name]).count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
