@@ -201,3 +201,69 @@ def test_recommendations_exclude_rated_movies(spark, sf):
     assert recs.join(rated, ["userId", "movieId"]).count() == 0
     per_user = recs.groupBy("userId").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r")).collect()
     assert all(r["n"] == r["r"] <= 10 for r in per_user)
+
+
+def _low_rank_ratings(spark, n_users=120, n_movies=60, seed=3):
+    """Made-up ratings from two user tastes over two movie kinds, so a
+    factor model, neighbours and clusters have a known structure."""
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for u in range(1, n_users + 1):
+        taste = u % 2
+        for m in range(1, n_movies + 1):
+            if rnd.random() < 0.5:
+                kind = m % 2
+                base = 4.5 if kind == taste else 1.5
+                r = min(5.0, max(0.5, round((base + rnd.choice([-0.5, 0, 0.5])) * 2) / 2))
+                rows.append((str(u), str(m), f"{r:.1f}", str(1_500_000_000 + rnd.randrange(10_000_000))))
+    return spark.createDataFrame(rows, RATINGS)
+
+
+def test_als_beats_the_mean_on_held_out_ratings(spark):
+    df = _low_rank_ratings(spark)
+    pred = models.als_rating_model(df).filter(F.col("prediction").isNotNull())
+    train_mean = valid_ratings(df).agg(F.avg("rating")).first()[0]
+    err = pred.agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("model"),
+        F.sqrt(F.avg((F.lit(train_mean) - F.col("rating")) ** 2)).alias("mean"),
+    ).first()
+    assert pred.count() > 0 and err["model"] < 0.6 * err["mean"]
+
+
+def test_recommendations_follow_taste(spark):
+    df = _low_rank_ratings(spark)
+    recs = models.top_n_recommendations(df, n=5).collect()
+    liked = [r for r in recs if r["movieId"] % 2 == r["userId"] % 2]
+    assert recs and len(liked) >= 0.9 * len(recs)
+
+
+def test_neighbours_share_taste(spark):
+    df = _low_rank_ratings(spark)
+    rows = similarity.user_similarity_neighbors(df, n=5).filter(F.col("rank") == 1).collect()
+    same = [r for r in rows if r["userId"] % 2 == r["neighborId"] % 2]
+    assert rows and len(same) >= 0.9 * len(rows)
+
+
+def test_kmeans_separates_made_up_groups(spark):
+    # Made-up catalogue: two genre groups with different mean ratings.
+    movies = spark.createDataFrame(
+        [(str(m), f"M{m} (2000)", "Action|War" if m % 2 else "Romance|Musical") for m in range(1, 41)],
+        "movieId string, title string, genres string",
+    )
+    ratings = spark.createDataFrame(
+        [(str(u), str(m), "5.0" if m % 2 else "1.0", "1500000000") for m in range(1, 41) for u in range(3)], RATINGS
+    )
+    got = {r["movieId"]: r["cluster"] for r in models.genre_kmeans_clusters(movies, ratings, k=2).collect()}
+    odd = {got[m] for m in got if m % 2}
+    even = {got[m] for m in got if m % 2 == 0}
+    assert len(odd) == 1 and len(even) == 1 and odd != even
+
+
+def test_bulk_account_scores_highest(spark):
+    # Made-up accounts: ordinary users spread over days, one bot rating in bursts with one value.
+    rows = [(str(u), str(m), str(1 + (u + m) % 5), str(1_500_000_000 + u * 100_000 + m * 3_600)) for u in range(2, 40) for m in range(1, 15)]
+    rows += [("1", str(m), "4.0", str(1_600_000_000 + m // 20)) for m in range(400)]
+    scores = {r["userId"]: r["score"] for r in models.rating_anomaly_scores(spark.createDataFrame(rows, RATINGS)).collect()}
+    assert max(scores, key=scores.get) == 1
