@@ -122,3 +122,22 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, data_dir):
     text = analytics.top_movies_per_genre(read_raw(spark, d, "ratings"), read_raw(spark, d, "movies"))._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
     assert "WindowGroupLimit" in tags.movie_tag_profile(read_raw(spark, d, "tags"))._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_daily_counts_merge_changed_days_across_runs(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    day = 86400
+    a = _ratings(spark, [("1", "1", "4", str(10 * day + 5)), ("1", "2", "3", str(11 * day)), ("2", "x", "1", "7")])
+    b = _ratings(spark, [("1", "1", "2", str(10 * day + 99)), ("3", "3", None, str(2 * day)), ("4", "1", "5", "x")])
+    c = _ratings(spark, [("5", " 2", "n/a", str(11 * day + 1))])
+    spark.sql("CREATE DATABASE IF NOT EXISTS reel_test")
+    table = f"reel_test.daily_{uuid.uuid4().hex[:8]}"
+    cp = os.path.join(scratch_dir, "cp")
+    pattern = os.path.join(landing, "*", "*.parquet")
+    a.write.parquet(os.path.join(landing, "1"))
+    b.write.parquet(os.path.join(landing, "2"))
+    live.maintain_daily_movie_counts(spark, pattern, table, cp)
+    c.write.parquet(os.path.join(landing, "3"))
+    out = live.maintain_daily_movie_counts(spark, pattern, table, cp)
+    want = live.daily_movie_counts(a.unionAll(b).unionAll(c)).collect()
+    assert sorted(out.collect(), key=str) == sorted(want, key=str)
