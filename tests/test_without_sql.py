@@ -177,6 +177,8 @@ def test_similar_movies_by_tags_matches_brute_force(spark):
         expect = [(i + 1, b, round(-c, 9)) for i, (c, b) in enumerate(sorted(lst)[:10])]
         assert sorted(got[a]) == expect
     assert set(got) == set(want)
+    split = tags.similar_movies_by_tags(df, block_movies=1).collect()
+    assert sorted(split, key=str) == sorted(tags.similar_movies_by_tags(df).collect(), key=str)
 
 
 def test_user_neighbors_are_ranked_and_exclude_self(spark, sf):
