@@ -22,11 +22,11 @@ def _dec(c: str) -> str:
     )
 
 
-def _utc(ts: str) -> str:
+def utc_timestamp(ts: str) -> str:
     return f"CASE WHEN {ts} BETWEEN -62135596800 AND 253402300799 THEN make_timestamp({ts} * 1000000) END"
 
 
-def _parsed(table: str) -> str:
+def parsed_ratings_select(table: str) -> str:
     return (
         f"SELECT {_int('userId')} AS userId, {_int('movieId')} AS movieId, {_dec('rating')} AS rating, "
         f"{_int('\"timestamp\"', 'BIGINT')} AS ts FROM {table}"
@@ -38,9 +38,9 @@ _VALID_FILTER = (
     "AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)"
 )
 
-VALID_RATINGS_CTE = f"v AS (SELECT * FROM ({_parsed('ratings')}) WHERE {_VALID_FILTER})"
+VALID_RATINGS_CTE = f"v AS (SELECT * FROM ({parsed_ratings_select('ratings')}) WHERE {_VALID_FILTER})"
 VALID_BOTH_CTE = (
-    f"v AS (SELECT * FROM ({_parsed('ratings')} UNION ALL {_parsed('rating_updates')}) WHERE {_VALID_FILTER})"
+    f"v AS (SELECT * FROM ({parsed_ratings_select('ratings')} UNION ALL {parsed_ratings_select('rating_updates')}) WHERE {_VALID_FILTER})"
 )
 
 _LABELS = (
@@ -72,7 +72,7 @@ def _calendar(ts: str, lt: str, compat: bool = False) -> str:
         f"CAST(day({lt}) AS INTEGER) AS dayOfMonth",
     ]
     if compat:
-        ms = f"({_utc(f'CAST(floor({ts} / 1000.0) AS BIGINT)')})"
+        ms = f"({utc_timestamp(f'CAST(floor({ts} / 1000.0) AS BIGINT)')})"
         parts += [
             f"CAST(dayofweek({lt}) + 1 AS VARCHAR) AS dayOfWeek", f"CAST(hour({lt}) AS INTEGER) AS hour",
             f"CAST(minute({lt}) AS INTEGER) AS minitue",
@@ -87,11 +87,11 @@ def _calendar(ts: str, lt: str, compat: bool = False) -> str:
     return ", ".join(parts)
 
 
-def _fact(table: str, payload: str, compat: bool = False) -> str:
+def fact_select(table: str, payload: str, compat: bool = False) -> str:
     pay = _dec("rating") + " AS rating" if payload == "rating" else "tag"
     return (
         f"WITH r AS (SELECT {_int('userId')} AS userId, {_int('movieId')} AS movieId, {pay}, "
-        f"{_int('\"timestamp\"', 'BIGINT')} AS ts FROM {table}), t AS (SELECT *, {_utc('ts')} AS lt FROM r) "
+        f"{_int('\"timestamp\"', 'BIGINT')} AS ts FROM {table}), t AS (SELECT *, {utc_timestamp('ts')} AS lt FROM r) "
         f"SELECT userId, movieId, {payload}, {_calendar('ts', 'lt', compat)}, ts FROM t"
     )
 
@@ -115,11 +115,10 @@ DIM_MOVIES = f"SELECT movieId AS id, title, {_YEAR} AS year, {_TOKEN_FLAGS} FROM
 DIM_MOVIES_COMPAT = (
     f"SELECT movieId AS id, title, {_int(_FIRST_PARENTHESES)} AS year, {_NEEDLE_FLAGS} FROM movies"
 )
-FACT_RATINGS = _fact("ratings", "rating")
-FACT_RATINGS_COMPAT = _fact("ratings", "rating", compat=True)
-FACT_TAGS = _fact("tags", "tag")
-FACT_TAGS_COMPAT = _fact("tags", "tag", compat=True)
-FACT_RATINGS_OVER_BOTH_DELIVERIES = _fact("(SELECT * FROM ratings UNION ALL SELECT * FROM rating_updates)", "rating")
+FACT_RATINGS = fact_select("ratings", "rating")
+FACT_RATINGS_COMPAT = fact_select("ratings", "rating", compat=True)
+FACT_TAGS = fact_select("tags", "tag")
+FACT_TAGS_COMPAT = fact_select("tags", "tag", compat=True)
 
 TAG_MOVIE_INDEX = (
     "SELECT t.tag, coalesce(list_sort(list(m.title) FILTER (WHERE m.title IS NOT NULL)), []::VARCHAR[]) AS movies "
@@ -147,7 +146,7 @@ GENRE_RATING_STATS = (
 )
 
 MONTHLY_RATING_TREND = (
-    f"WITH {VALID_RATINGS_CTE}, t AS (SELECT *, {_utc('ts')} AS lt FROM v) "
+    f"WITH {VALID_RATINGS_CTE}, t AS (SELECT *, {utc_timestamp('ts')} AS lt FROM v) "
     "SELECT CAST(year(lt) AS INTEGER) AS year, CAST(month(lt) AS INTEGER) AS month, count(*) AS n_ratings, "
     "avg(rating) AS avg_rating, count(DISTINCT userId) AS n_users FROM t WHERE lt IS NOT NULL GROUP BY 1, 2"
 )
@@ -160,7 +159,7 @@ RATING_HISTOGRAM = (
 )
 
 USER_ACTIVITY_STATS = (
-    f"WITH {VALID_RATINGS_CTE}, t AS (SELECT *, {_utc('ts')} AS lt FROM v) "
+    f"WITH {VALID_RATINGS_CTE}, t AS (SELECT *, {utc_timestamp('ts')} AS lt FROM v) "
     "SELECT userId, count(*) AS n_ratings, count(DISTINCT movieId) AS distinct_movies, avg(rating) AS avg_rating, "
     "min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT CAST(lt AS DATE)) AS active_days FROM t GROUP BY userId"
 )
@@ -171,14 +170,14 @@ MOVIES_PER_RELEASE_YEAR = (
 )
 
 WEEKDAY_HOUR_ACTIVITY = (
-    f"WITH {VALID_RATINGS_CTE}, t AS (SELECT *, {_utc('ts')} AS lt FROM v) "
+    f"WITH {VALID_RATINGS_CTE}, t AS (SELECT *, {utc_timestamp('ts')} AS lt FROM v) "
     "SELECT CAST(dayofweek(lt) + 1 AS INTEGER) AS dayOfWeek, CAST(hour(lt) AS INTEGER) AS hour, "
     "count(*) AS n_ratings, avg(rating) AS avg_rating FROM t WHERE lt IS NOT NULL GROUP BY 1, 2"
 )
 
 GENRE_YEAR_CUBE = (
     f"WITH {VALID_RATINGS_CTE}, {MOVIE_GENRES_CTE}, "
-    f"y AS (SELECT movieId, CAST(year({_utc('ts')}) AS INTEGER) AS year, rating FROM v), "
+    f"y AS (SELECT movieId, CAST(year({utc_timestamp('ts')}) AS INTEGER) AS year, rating FROM v), "
     "j AS (SELECT genre, year, rating FROM y JOIN mg ON mg.movieId = y.movieId) "
     "SELECT genre, year, 0 AS level, count(*) AS n_ratings, avg(rating) AS avg_rating FROM j GROUP BY genre, year "
     "UNION ALL SELECT genre, NULL, 1, count(*), avg(rating) FROM j GROUP BY genre "
@@ -211,7 +210,7 @@ TRENDING_MOVIES = (
 )
 
 USER_COHORT_RETENTION = (
-    f"WITH {VALID_RATINGS_CTE}, t AS (SELECT userId, {_utc('ts')} AS lt FROM v), "
+    f"WITH {VALID_RATINGS_CTE}, t AS (SELECT userId, {utc_timestamp('ts')} AS lt FROM v), "
     "um AS (SELECT DISTINCT userId, year(lt) * 12 + month(lt) - 1 AS m FROM t WHERE lt IS NOT NULL), "
     "c AS (SELECT userId, min(m) AS cohort FROM um GROUP BY 1), sz AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1) "
     "SELECT CAST(floor(c.cohort / 12) AS INTEGER) AS cohort_year, CAST(c.cohort % 12 + 1 AS INTEGER) AS cohort_month, "
@@ -236,7 +235,7 @@ RATING_TO_TAG_LAG = (
 )
 
 USER_RATING_SESSIONS = (
-    f"WITH p AS (SELECT userId, ts FROM ({_parsed('ratings')} UNION ALL {_parsed('rating_updates')}) "
+    f"WITH p AS (SELECT userId, ts FROM ({parsed_ratings_select('ratings')} UNION ALL {parsed_ratings_select('rating_updates')}) "
     "WHERE userId IS NOT NULL AND ts IS NOT NULL), "
     "x AS (SELECT userId, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= 1800 THEN 1 ELSE 0 END AS nw "
     "FROM p WINDOW w AS (PARTITION BY userId ORDER BY ts)), "
@@ -245,14 +244,14 @@ USER_RATING_SESSIONS = (
 )
 
 GROUPED_STATS = (
-    f"WITH r AS ({_parsed('ratings')}) SELECT userId, avg(rating) AS avg_rating, sum(rating) AS total_rating, "
+    f"WITH r AS ({parsed_ratings_select('ratings')}) SELECT userId, avg(rating) AS avg_rating, sum(rating) AS total_rating, "
     "CAST(count(rating) AS INTEGER) AS n_ratings, min(ts) AS first_ts, max(ts) AS last_ts FROM r GROUP BY userId"
 )
 
 _CATALOGUE_IDS = f"(SELECT DISTINCT {_int('movieId')} AS movieId FROM movies)"
 
 ORPHAN_RATINGS = (
-    f"WITH r AS ({_parsed('ratings')}), cat AS {_CATALOGUE_IDS} "
+    f"WITH r AS ({parsed_ratings_select('ratings')}), cat AS {_CATALOGUE_IDS} "
     "SELECT movieId, count(*) AS n_ratings, min(ts) AS first_ts, max(ts) AS last_ts FROM r "
     "WHERE movieId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cat WHERE cat.movieId = r.movieId) GROUP BY movieId"
 )
@@ -312,7 +311,7 @@ QUARANTINE_BAD_RATINGS = (
 
 LATE_RATING_ARRIVALS = (
     f"SELECT userId, movieId, rating, ts, CAST(floor((1782864000 - ts) / 86400) AS BIGINT) AS lateness_days "
-    f"FROM ({_parsed('rating_updates')}) WHERE ts < 1782864000"
+    f"FROM ({parsed_ratings_select('rating_updates')}) WHERE ts < 1782864000"
 )
 
 DEDUPE_RATING_REPLAYS = (
@@ -329,7 +328,7 @@ DROP_HEADER_ROWS = (
     "SELECT * FROM ratings WHERE NOT (userId IS NOT DISTINCT FROM 'userId' AND movieId IS NOT DISTINCT FROM 'movieId' "
     "AND rating IS NOT DISTINCT FROM 'rating' AND \"timestamp\" IS NOT DISTINCT FROM 'timestamp')"
 )
-CAST_COLUMNS = _parsed("ratings")
+CAST_COLUMNS = parsed_ratings_select("ratings")
 PROJECT_COLUMNS = "SELECT movieId AS movie_id, userId AS user_id, tag FROM tags"
 PREVIEW = f"SELECT * FROM ({MOVIE_RATING_SUMMARY}) ORDER BY movieId NULLS FIRST LIMIT 20"
 
@@ -392,7 +391,7 @@ CALENDAR_PARTS = (
 )
 
 AM_PM = (
-    f"WITH r AS (SELECT {_int('\"timestamp\"', 'BIGINT')} AS ts FROM ratings), t AS (SELECT ts, {_utc('ts')} AS lt FROM r) "
+    f"WITH r AS (SELECT {_int('\"timestamp\"', 'BIGINT')} AS ts FROM ratings), t AS (SELECT ts, {utc_timestamp('ts')} AS lt FROM r) "
     "SELECT ts, CASE WHEN hour(lt) < 12 THEN 'AM' WHEN hour(lt) >= 12 THEN 'PM' END AS am_pm FROM t"
 )
 
@@ -437,32 +436,6 @@ UPSERT_LATEST_RATINGS = (
     "(PARTITION BY userId, movieId ORDER BY ts DESC, rating DESC) AS rn FROM v) WHERE rn = 1"
 )
 
-STREAMING_DAILY_MOVIE_COUNTS = (
-    f"WITH r AS ({_parsed('(SELECT * FROM ratings UNION ALL SELECT * FROM rating_updates)')}), "
-    f"d AS (SELECT movieId, rating, CAST({_utc('ts')} AS DATE) AS day FROM r) "
-    "SELECT movieId, day, count(*) AS ratings, avg(rating) AS mean_rating FROM d "
-    "WHERE movieId IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2"
-)
-
-CSV_SCAN = "SELECT movieId, title, genres FROM movies"
-CSV_SCAN_HEADERLESS = (
-    "SELECT movieId, title, genres FROM movies UNION ALL SELECT 'movieId', 'title', 'genres' "
-    "UNION ALL SELECT 'movieId', 'title', 'genres'"
-)
-BIND_SCHEMA = "SELECT userId, movieId, rating, \"timestamp\" FROM ratings"
-TABLE_SCAN = "SELECT movieId, title AS movie_title, CAST(length(title) AS INTEGER) AS title_chars FROM movies"
-TABLE_APPEND = "SELECT userId, movieId, tag, \"timestamp\" FROM tags UNION ALL SELECT userId, movieId, tag, \"timestamp\" FROM tags"
-TABLE_APPEND_PARTITIONED = (
-    f"WITH f AS ({FACT_RATINGS}) SELECT userId, movieId, rating, month, dayOfMonth, dayOfWeek, hour, minute, am_pm, ts, year "
-    "FROM f UNION ALL SELECT userId, movieId, rating, month, dayOfMonth, dayOfWeek, hour, minute, am_pm, ts, year "
-    "FROM f WHERE year = 2020"
-)
-LAND_RAW = (
-    "SELECT 'movies' AS table_name, (SELECT count(*) FROM movies) AS rows_landed, CAST(NULL AS BIGINT) AS repeated_pairs "
-    "UNION ALL SELECT 'ratings', (SELECT count(*) FROM ratings), (SELECT count(*) FROM (SELECT movieId, userId "
-    "FROM ratings GROUP BY ALL HAVING count(*) > 1)) "
-    "UNION ALL SELECT 'tags', (SELECT count(*) FROM tags), NULL"
-)
 WAREHOUSE_BUILD = (
     "SELECT 'dim_movies' AS table_name, (SELECT count(*) FROM movies) AS row_count "
     "UNION ALL SELECT 'fact_ratings', (SELECT count(*) FROM ratings) "
@@ -530,16 +503,4 @@ BY_QUERY = {
     "item_cosine_similarity": ITEM_COSINE_SIMILARITY,
     "upsert_latest_ratings": UPSERT_LATEST_RATINGS,
     "merge_summary_delta": SUMMARY_OVER_BOTH_DELIVERIES,
-    "streaming_movie_rating_summary": SUMMARY_OVER_BOTH_DELIVERIES,
-    "streaming_daily_movie_counts": STREAMING_DAILY_MOVIE_COUNTS,
-    "streaming_tag_index": TAG_MOVIE_INDEX,
-    "incremental_fact_ratings": FACT_RATINGS_OVER_BOTH_DELIVERIES,
-    "incremental_fact_tags": FACT_TAGS,
-    "bind_schema": BIND_SCHEMA,
-    "csv_scan": CSV_SCAN,
-    "csv_scan_headerless": CSV_SCAN_HEADERLESS,
-    "table_scan": TABLE_SCAN,
-    "table_append": TABLE_APPEND,
-    "table_append_partitioned": TABLE_APPEND_PARTITIONED,
-    "land_raw": LAND_RAW,
 }
