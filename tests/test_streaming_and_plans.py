@@ -141,3 +141,32 @@ def test_daily_counts_merge_changed_days_across_runs(spark, scratch_dir):
     out = live.maintain_daily_movie_counts(spark, pattern, table, cp)
     want = live.daily_movie_counts(a.unionAll(b).unionAll(c)).collect()
     assert sorted(out.collect(), key=str) == sorted(want, key=str)
+
+
+PLAN_JOBS = [
+    ("analytics", ["top_rated_movies", "weighted_rating_ranking", "genre_rating_stats", "monthly_rating_trend",
+                   "rating_histogram", "user_activity_stats", "movies_per_release_year", "weekday_hour_activity",
+                   "genre_year_cube", "user_genre_affinity", "top_movies_per_genre", "trending_movies",
+                   "user_cohort_retention", "rating_change_history", "rating_to_tag_lag", "user_rating_sessions",
+                   "grouped_stats"]),
+    ("quality", ["orphan_ratings", "unrated_movies", "duplicate_movie_ids", "dedupe_rating_replays", "duplicate_keys",
+                 "sorted_key_counts", "drop_header_rows", "cast_columns", "project_columns", "preview"]),
+    ("tags", ["tag_frequency", "normalized_tag_index", "movie_tag_profile", "tag_cloud_by_genre", "heavy_hitter_tags",
+              "collect_by_key", "join_movies_tags", "similar_movies_by_tags", "genre_flags", "title_year",
+              "genre_explode", "calendar_parts", "am_pm"]),
+    ("approx", ["approx_distinct_raters", "approx_monthly_active_users", "approx_rating_quantiles",
+                "stratified_rating_sample"]),
+    ("similarity", ["movie_copair_counts", "item_cosine_similarity", "approx_similar_movies", "user_similarity_neighbors"]),
+    ("models", ["baseline_movie_bias", "baseline_holdout_rmse", "rating_anomaly_scores"]),
+]
+
+
+@pytest.mark.parametrize("module,name", [(m, n) for m, names in PLAN_JOBS for n in names])
+def test_no_cartesian_products_or_row_at_a_time_python(spark, data_dir, module, name):
+    import importlib
+
+    job = getattr(importlib.import_module(f"reelhouse.plans.{module}"), f"{name}_job")
+    df = job(spark, os.path.join(data_dir, "sf0.001"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert banned not in text, banned
