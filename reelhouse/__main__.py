@@ -6,16 +6,17 @@ DIR holds movies.parquet, ratings.parquet and tags.parquet (all-text raw
 tables). The five warehouse tables are written to NAME in the session
 catalog, replacing a previous run's tables; the row count of each is
 printed. Cluster settings (master, executors, warehouse and checkpoint
-folders) come from spark-submit or spark-defaults as usual.
+folders) come from spark-submit or spark-defaults as usual; the adaptive
+execution and partition-size defaults of ``reelhouse.session`` fill in what
+those leave unset.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from reelhouse.plans.warehouse import DEFAULT_DATABASE, build_warehouse
+from reelhouse.session import build_session
 from reelhouse.sources.raw import read_raw
 
 
@@ -28,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("--tz", default="UTC", help="time zone of the calendar columns")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("reelhouse-build").getOrCreate()
+    spark = build_session("reelhouse-build")
     result = build_warehouse(
         spark,
         read_raw(spark, args.tables, "movies"),
