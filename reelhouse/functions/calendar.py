@@ -89,7 +89,7 @@ def calendar_columns(ts: Column | str, tz: str = "UTC", compat: bool = False) ->
     Default: year, month, dayOfMonth, dayOfWeek (1 Sunday to 7 Saturday, int),
     hour, minute and am_pm of the local time in ``tz``.
 
-    ``compat=True`` reproduces the original warehouse layout: ``dayOfWeek`` is
+    ``compat=True`` reproduces the legacy warehouse layout: ``dayOfWeek`` is
     text, the minute column is named ``minitue`` and ``am_pm`` is taken from
     the hour of ``floor(ts / 1000)`` seconds, i.e. the event time misread as
     milliseconds.

@@ -31,7 +31,7 @@ def dim_movies(movies: DataFrame, compat: bool = False) -> DataFrame:
     rows included) with id, title, release year and 19 genre flags.
 
     Default: year from a trailing '(dddd)', flags from exact '|'-tokens.
-    ``compat=True`` reproduces the original job's values: year from the first
+    ``compat=True`` reproduces the legacy warehouse's values: year from the first
     parentheses, flags by substring of the flag name. One projection over the
     scan; no shuffle.
     """
@@ -60,7 +60,7 @@ def _event_fact(raw: DataFrame, payload: str, tz: str, compat: bool) -> DataFram
 def fact_ratings(ratings: DataFrame, tz: str = "UTC", compat: bool = False) -> DataFrame:
     """Rating fact: one typed row per rating event, nothing filtered, with
     calendar parts of its time shown in ``tz``. Unparsable text becomes null.
-    ``compat=True`` gives the original layout (text dayOfWeek, 'minitue',
+    ``compat=True`` gives the legacy layout (text dayOfWeek, 'minitue',
     am_pm from the time misread as milliseconds). No shuffle."""
     return _event_fact(ratings, "rating", tz, compat)
 
@@ -123,7 +123,7 @@ def dim_movies_job(spark: SparkSession, tables_dir: str, database: str = DEFAULT
 
 
 def dim_movies_compat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Movie dimension with the original job's values (not stored)."""
+    """Movie dimension with the legacy warehouse's values (not stored)."""
     return dim_movies(read_raw(spark, tables_dir, "movies"), compat=True)
 
 
@@ -133,7 +133,7 @@ def fact_ratings_job(spark: SparkSession, tables_dir: str, database: str = DEFAU
 
 
 def fact_ratings_compat_job(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    """Rating fact in the original layout (not stored)."""
+    """Rating fact in the legacy layout (not stored)."""
     return fact_ratings(read_raw(spark, tables_dir, "ratings"), tz=tz, compat=True)
 
 
@@ -143,7 +143,7 @@ def fact_tags_job(spark: SparkSession, tables_dir: str, database: str = DEFAULT_
 
 
 def fact_tags_compat_job(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    """Tag fact in the original layout (not stored)."""
+    """Tag fact in the legacy layout (not stored)."""
     return fact_tags(read_raw(spark, tables_dir, "tags"), tz=tz, compat=True)
 
 

@@ -130,7 +130,7 @@ def test_calendar_ignores_session_time_zone(spark):
     assert la == utc
 
 
-def test_original_rating_fact_case(spark):
+def test_legacy_rating_fact_case(spark):
     ratings = spark.createDataFrame(
         [("1", "2", "3.5", "1598006340"), ("2", "3", "4.5", "1598006340")],
         "userId string, movieId string, rating string, timestamp string",
@@ -141,7 +141,7 @@ def test_original_rating_fact_case(spark):
             2020, 8, 21, 6, 16, 9, "PM")
 
 
-def test_original_tag_fact_case_in_both_modes(spark):
+def test_legacy_tag_fact_case_in_both_modes(spark):
     tags = spark.createDataFrame(
         [("14", "11", "epic", "1443148538"), ("27", "26", "sci-fi", "1440448094")],
         "userId string, movieId string, tag string, timestamp string",
