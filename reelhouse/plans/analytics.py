@@ -278,6 +278,28 @@ def rating_to_tag_lag(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
+def rating_seconds(*deliveries: DataFrame) -> DataFrame:
+    """Rows per (user, second) of the deliveries' rows with a parsable user
+    id and time; the input of session splitting."""
+    rows = reduce_union(*[parse_ratings(d) for d in deliveries]).filter(
+        F.col("userId").isNotNull() & F.col("ts").isNotNull()
+    )
+    return rows.groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"))
+
+
+def sessions_from_seconds(seconds: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions from rows counted per (user, second): a new session starts at
+    a user's first second and wherever the gap to the previous one is at
+    least ``gap_seconds``."""
+    w = Window.partitionBy("userId").orderBy("ts")
+    prev = F.lag("ts").over(w)
+    starts = seconds.withColumn("_new", F.when(prev.isNull() | ((F.col("ts") - prev) >= gap_seconds), 1).otherwise(0))
+    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("userId", "_session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.sum("n").alias("ratings")
+    ).drop("_session")
+
+
 def user_rating_sessions(ratings: DataFrame, updates: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each user's rating times into sessions separated by at least
     ``gap_seconds`` of silence; per session its first and last time and rows.
@@ -285,20 +307,7 @@ def user_rating_sessions(ratings: DataFrame, updates: DataFrame, gap_seconds: in
     Rows are first counted per (user, second), which bounds a bulk account
     to one row per distinct second before the per-user ordered window.
     """
-    rows = (
-        reduce_union(parse_ratings(ratings), parse_ratings(updates))
-        .filter(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("userId", "ts")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    w = Window.partitionBy("userId").orderBy("ts")
-    starts = rows.withColumn(
-        "_new", F.when(F.lag("ts").over(w).isNull() | ((F.col("ts") - F.lag("ts").over(w)) >= gap_seconds), 1).otherwise(0)
-    )
-    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("userId", "_session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.sum("n").alias("ratings")
-    ).drop("_session")
+    return sessions_from_seconds(rating_seconds(ratings, updates), gap_seconds)
 
 
 def reduce_union(*frames: DataFrame) -> DataFrame:

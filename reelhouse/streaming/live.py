@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from reelhouse.functions.calendar import utc_day
 from reelhouse.functions.parse import MAX_EPOCH_S, MIN_EPOCH_S, parse_decimal, parse_int, parse_long
 from reelhouse.operators.relational import lists_from_counts
+from reelhouse.plans.analytics import rating_seconds, sessions_from_seconds
+from reelhouse.plans.quality import dedupe_rating_replays
 from reelhouse.plans.warehouse import movie_rating_summary
 from reelhouse.schemas import RAW_RATINGS, RAW_TAGS
 from reelhouse.sources.catalog import ensure_database, replace_table, table_location
@@ -94,6 +96,26 @@ def maintain_tag_index(spark: SparkSession, landing_dir: str, movies: DataFrame,
     )
 
 
+def maintain_replay_counts(spark: SparkSession, landing_dir: str, table: str, checkpoint_location: str) -> DataFrame:
+    """Keep the distinct raw rating rows of all streamed deliveries with
+    their number of copies; equal to the batch de-duplication of the same
+    rows."""
+    stream = read_parquet_stream(spark, landing_dir, RAW_RATINGS)
+    return _maintain(spark, dedupe_rating_replays(stream), table, checkpoint_location)
+
+
+def maintain_rating_sessions(spark: SparkSession, landing_dir: str, table: str, checkpoint_location: str,
+                             gap_seconds: int = 1800) -> DataFrame:
+    """Keep each user's rating sessions current: the state holds rows per
+    (user, second) of every streamed row, and each batch rebuilds the
+    sessions from it, so late rows land in the right session."""
+    stream = read_parquet_stream(spark, landing_dir, RAW_RATINGS)
+    return _maintain(
+        spark, rating_seconds(stream), table, checkpoint_location,
+        finish=lambda b: sessions_from_seconds(b, gap_seconds),
+    )
+
+
 def hourly_counts_with_watermark(ratings: DataFrame, delay: str = "1 day") -> DataFrame:
     """Hourly rating counts per movie of a stream with an event-time
     watermark of ``delay``; events older than the watermark are dropped and

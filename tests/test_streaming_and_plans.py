@@ -170,3 +170,23 @@ def test_no_cartesian_products_or_row_at_a_time_python(spark, data_dir, module,
     text = df._jdf.queryExecution().executedPlan().toString()
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert banned not in text, banned
+
+
+def test_replay_counts_and_sessions_read_as_a_stream_match_batch(spark, scratch_dir):
+    from reelhouse.plans.analytics import user_rating_sessions
+    from reelhouse.plans.quality import dedupe_rating_replays
+
+    landing = os.path.join(scratch_dir, "landing")
+    a = _ratings(spark, [("1", "1", "4", "1000"), ("1", "1", "4", "1000"), ("1", "2", "3", "4000"), (None, None, None, None)])
+    b = _ratings(spark, [("1", "1", "4", "1000"), ("1", "3", "5", "2500"), ("2", "1", "1", "x"), (" 2", "9", "2", "10")])
+    a.write.parquet(os.path.join(landing, "1"))
+    b.write.parquet(os.path.join(landing, "2"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS reel_test")
+    pattern = os.path.join(landing, "*", "*.parquet")
+    replays = live.maintain_replay_counts(spark, pattern, f"reel_test.replays_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "cp1"))
+    assert sorted(replays.collect(), key=str) == sorted(dedupe_rating_replays(a, b).collect(), key=str)
+    sessions = live.maintain_rating_sessions(spark, pattern, f"reel_test.sessions_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "cp2"))
+    want = user_rating_sessions(a, b).collect()
+    assert sorted(sessions.collect(), key=str) == sorted(want, key=str)
+    got = {(r["userId"], r["session_start"]): (r["session_end"], r["ratings"]) for r in want}
+    assert got == {(1, 1000): (4000, 5), (2, 10): (10, 1)}
