@@ -94,7 +94,7 @@ def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def quarantine_reason(columns: dict[str, Column] | None = None) -> Column:
+def quarantine_reason() -> Column:
     """The first failing load check of a raw rating row, null when loadable:
     'header', 'bad_user', 'bad_movie', 'bad_rating', 'bad_timestamp'."""
     user = parse_int("userId")
@@ -166,13 +166,12 @@ def data_quality_report_job(spark: SparkSession, tables_dir: str, database: str
 
 
 def quarantine_bad_ratings_job(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Screen raw ratings once into a stored table, then write loadable rows
-    as rating facts and rejected rows with their reason to a quarantine
-    table. Returns the screened rows."""
+    """Screen raw ratings: write loadable rows as rating facts and rejected
+    rows with their reason to a quarantine table, and return every row with
+    its reason. Screening is a projection over the scan, so each output is
+    written straight from it rather than from a stored copy of all rows."""
     ensure_database(spark, database)
-    screened_table = f"{database}.ratings_screened"
-    replace_table(screen_ratings(read_raw(spark, tables_dir, "ratings")), screened_table)
-    screened = spark.table(screened_table)
+    screened = screen_ratings(read_raw(spark, tables_dir, "ratings"))
     replace_table(fact_ratings(screened.filter(F.col("reason").isNull()).drop("reason")), f"{database}.fact_ratings_loadable")
     replace_table(screened.filter(F.col("reason").isNotNull()), f"{database}.ratings_quarantine")
     return screened

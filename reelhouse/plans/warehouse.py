@@ -216,11 +216,12 @@ def land_raw(spark: SparkSession, files: dict[str, str], database: str) -> DataF
     ensure_database(spark, database)
     rows = []
     for name in ("movies", "ratings", "tags"):
-        df = read_csv(spark, files[name], RAW_FILE_COLUMNS[name])
+        # Parse each delivery once: the checkpoint keeps the parsed rows in
+        # the cluster's checkpoint folder for the append, the count and the
+        # audit, instead of reading the text file three times.
+        df = read_csv(spark, files[name], RAW_FILE_COLUMNS[name]).checkpoint(eager=True)
         append_table(df, f"{database}.{name}")
         landed = df.count()
-        repeated = None
-        if name == "ratings":
-            repeated = duplicate_keys(df, ["movieId", "userId"]).count()
+        repeated = duplicate_keys(df, ["movieId", "userId"]).count() if name == "ratings" else None
         rows.append((name, landed, repeated))
     return spark.createDataFrame(rows, "table_name string, rows_landed bigint, repeated_pairs bigint")
