@@ -184,3 +184,9 @@ def test_no_python_in_column_functions(spark):
                      *calendar_columns(parse_long("timestamp"), tz="Europe/Paris").values())
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=" \t\n\x0b\x0c\r\x1c\x1faAzZ\u00a0\u2003\u00c9E\u0301\u00df\u0130\u03a3", max_size=8)), min_size=1, max_size=20))
+def test_tag_normal_form_matches_python_on_generated_text(spark, texts):
+    assert _one(spark, texts, tag_normal_form("x")) == [normal_form(t) for t in texts]
