@@ -37,12 +37,13 @@ def catalogue_ids(movies: DataFrame) -> DataFrame:
 
 def catalogue_titles(movies: DataFrame) -> DataFrame:
     """Per integer movie id, the smallest title by code point (null if the id
-    has no non-null title)."""
+    has no non-null title). The minimum is taken over the id's distinct
+    titles, a hash-based aggregate, where a plain string min would sort."""
     return (
         movies.select(parse_int("movieId").alias("movieId"), "title")
         .filter(F.col("movieId").isNotNull())
         .groupBy("movieId")
-        .agg(F.min("title").alias("title"))
+        .agg(F.array_min(F.collect_set("title")).alias("title"))
     )
 
 

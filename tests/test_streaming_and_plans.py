@@ -162,13 +162,13 @@ PLAN_JOBS = [
 
 
 @pytest.mark.parametrize("module,name", [(m, n) for m, names in PLAN_JOBS for n in names])
-def test_no_cartesian_products_or_row_at_a_time_python(spark, data_dir, module, name):
+def test_no_cartesian_products_sort_aggregates_or_row_at_a_time_python(spark, data_dir, module, name):
     import importlib
 
     job = getattr(importlib.import_module(f"reelhouse.plans.{module}"), f"{name}_job")
     df = job(spark, os.path.join(data_dir, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
-    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SortAggregate"):
         assert banned not in text, banned
 
 
