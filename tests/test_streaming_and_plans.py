@@ -2,6 +2,7 @@
 physical plans of the main jobs."""
 
 import os
+import time
 import uuid
 
 import pytest
@@ -80,10 +81,16 @@ def test_streaming_summary_and_tag_index_match_batch(spark, scratch_dir):
 def test_watermark_drops_events_later_than_a_day(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     day = 86400
-    _ratings(spark, [("1", "1", "4", str(10 * day)), ("1", "1", "4", str(10 * day + 60))]).write.parquet(os.path.join(landing, "1"))
-    _ratings(spark, [("1", "2", "4", str(13 * day))]).write.parquet(os.path.join(landing, "2"))
-    _ratings(spark, [("1", "1", "4", str(10 * day + 120)), ("1", "3", "4", str(13 * day - 3600))]).write.parquet(os.path.join(landing, "3"))
-    _ratings(spark, [("1", "9", "4", str(20 * day))]).write.parquet(os.path.join(landing, "4"))
+    batches = [
+        [("1", "1", "4", str(10 * day)), ("1", "1", "4", str(10 * day + 60))],
+        [("1", "2", "4", str(13 * day))],
+        [("1", "1", "4", str(10 * day + 120)), ("1", "3", "4", str(13 * day - 3600))],
+        [("1", "9", "4", str(20 * day))],
+    ]
+    for i, rows in enumerate(batches):
+        # Files are taken oldest first; keep arrival times distinct.
+        time.sleep(1.1)
+        _ratings(spark, rows).write.parquet(os.path.join(landing, str(i + 1)))
     spark.sql("CREATE DATABASE IF NOT EXISTS reel_test")
     out = live.maintain_hourly_counts(spark, os.path.join(landing, "*", "*.parquet"), f"reel_test.hourly_{uuid.uuid4().hex[:8]}",
                                       os.path.join(scratch_dir, "cp"))
