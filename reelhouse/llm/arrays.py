@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = (1 << 21) - 1
 
 # White space that separates words: space, tab, line feed, vertical tab,
 # form feed, carriage return.
@@ -37,21 +36,18 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         lo, done = hi, int(sizes[hi - 1])
 
 
-@lru_cache(maxsize=1)
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-
-    def powers(base: int) -> np.ndarray:
-        out = np.full(n, base, dtype=np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
-
-    return powers(_BASE), powers(inverse)
+_tables: list[np.ndarray] = [np.zeros(0, dtype=np.uint64)] * 2
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _power_tables(1 << max(22, int(n).bit_length()))
-    return up[:n], down[:n]
+    """The first n powers of the base and of its inverse; the tables grow with
+    the longest run of texts seen."""
+    if len(_tables[0]) < n:
+        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            table = np.full(1 << (n - 1).bit_length(), base, dtype=np.uint64)
+            table[0] = 1
+            _tables[k] = np.multiply.accumulate(table)
+    return _tables[0][:n], _tables[1][:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -29,9 +29,10 @@ def choose_bands(similarity: float, recall: float, most_hashes: int = 128) -> tu
     best = None
     for rows in range(1, most_hashes + 1):
         chance = similarity**rows
-        bands = 1 if chance >= 1 else int(np.ceil(np.log(1 - recall) / np.log(1 - chance)))
-        if bands * rows <= most_hashes:
-            best = bands, rows
+        bands = 1 if chance >= 1 else int(np.ceil(np.log1p(-recall) / np.log1p(-chance)))
+        if bands * rows > most_hashes:
+            break
+        best = bands, rows
     if best is None:
         raise ValueError("no band count within most_hashes reaches this recall")
     return best

@@ -100,7 +100,7 @@ class QualityModel:
     def _basis(self, rows: np.ndarray) -> np.ndarray:
         x = np.clip((rows - self.centre) / self.spread, -8, 8)
         hinges = np.maximum(x[:, :, None] - self.knots[None], 0).reshape(len(x), -1)
-        return np.concatenate([np.ones((len(x), 1)), x, hinges], axis=1)
+        return np.concatenate([np.ones((len(x), 1)), x, hinges], axis=1, dtype=np.float32)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """The probability of good quality of each row of measures."""
@@ -183,11 +183,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
                                                  names=["_id", "_good", "_only_good", "measures"])
 
     schema = T.StructType([*rows.schema.fields[:3], T.StructField("measures", T.ArrayType(T.DoubleType()))])
-    found = sorted(rows.mapInArrow(measure, schema).dropDuplicates(["_id"]).collect(), key=lambda r: (r.measures, str(r[0])))
-    order = np.random.default_rng(5).permutation(len(found)).tolist()
-    width = features(pa.array([""])).shape[1]
-    pick = (lambda keep: np.array([found[k].measures for k in order if keep(found[k])]).reshape(-1, width))
-    return fit_quality(pick(lambda r: r._good), pick(lambda r: not r._only_good))
+    found = rows.mapInArrow(measure, schema).dropDuplicates(["_id"]).toArrow()
+    width = len(features(pa.array([""]))[0])
+    values = found["measures"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    good, only = (found[c].to_numpy().astype(bool) for c in ("_good", "_only_good"))
+    # A fixed order whatever order the rows came in, not that of any measure.
+    order = np.argsort(mix(values.view(np.uint64).sum(axis=1)), kind="stable")
+    return fit_quality(values[order][good[order]], values[order][~only[order]])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:

@@ -21,18 +21,19 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 GOOD, ABSTAIN, BAD = 1, 0, -1
-# Rules are written to be precise: of good texts, at most this share may get
-# a bad vote from one rule. Without it a kind of bad text that a single rule
-# knows would pass as a habit of good ones.
-MOST_FALSE_ALARMS = 0.01
+# How often a vote is right before the corpus is seen. This belief counts as
+# much as the corpus does: a kind of bad text that a single rule knows gives no
+# agreement to learn from, and the rule keeps its say.
+TRUST = 0.95
 
-# Rule: (measure, good below, bad above). Between the two it abstains.
+# Rule: (measure, good below, bad above). Between the two it abstains. Rules
+# that know one kind of bad text say nothing about others: they never vote good.
 RULES = {
-    "symbols": ("n_symbols / greatest(word_chars, 1)", 0.01, 0.05),
-    "capitals": ("n_capitals / greatest(word_chars, 1)", 0.15, 0.35),
-    "shouting": ("n_loud / greatest(n_words, 1)", 0.05, 0.2),
-    "repetition": ("n_repeat_words / greatest(n_words, 1)", 0.1, 0.3),
-    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.3, 0.5),
+    "symbols": ("n_symbols / greatest(word_chars, 1)", None, 0.05),
+    "capitals": ("n_capitals / greatest(word_chars, 1)", None, 0.35),
+    "shouting": ("n_loud / greatest(n_words, 1)", None, 0.2),
+    "repetition": ("n_repeat_words / greatest(n_words, 1)", None, 0.3),
+    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", None, 0.5),
     "word_length": ("abs(word_chars / greatest(n_words, 1) - 6)", 3.0, 5.0),
     "sentence_length": ("n_words / greatest(n_stops, 1)", 60.0, 150.0),
 }
@@ -73,42 +74,42 @@ def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return rows.select(id_column, *(c.cast("long").alias(name) for name, c in whole.items()))
 
 
-def fit_votes(patterns: Mapping[tuple[int, ...], int], rounds: int = 100) -> tuple[float, list[dict[int, float]]]:
+def fit_votes(patterns: Mapping[tuple[int, ...], int], prior: float = 0.8, rounds: int = 50) -> tuple[float, list[dict[int, float]]]:
     """Expectation-maximisation over counts of vote combinations.
 
-    Returns the log-odds of good before any vote, and for each rule and vote
-    what it adds. A vote's reliability is estimated for good and bad texts
-    apart: a rule that knows one kind of bad text says nothing about others.
-    An abstention adds nothing.
+    Returns the log-odds of good before any vote, and what each vote of each
+    rule adds to them. A vote adds the log-odds of being right, as estimated
+    from the other votes on the same texts; an abstention adds nothing.
+    ``prior`` is the share of good texts believed before any vote.
     """
-    votes = (GOOD, ABSTAIN, BAD)
     size = len(next(iter(patterns), ()))
-    prior = 0.8
-    chances = [{True: {GOOD: 0.999, ABSTAIN: 1.0, BAD: 0.001}, False: {GOOD: 0.7, ABSTAIN: 1.0, BAD: 0.3}} for _ in range(size)]
+    right = [{GOOD: prior, BAD: TRUST} for _ in range(size)]
 
-    def odds() -> tuple[float, list[dict[int, float]]]:
-        return math.log(prior / (1 - prior)), [{v: math.log(c[True][v] / c[False][v]) for v in votes} for c in chances]
+    def logit(p: float) -> float:
+        p = min(max(p, 1e-4), 1 - 1e-4)
+        return math.log(p / (1 - p))
 
-    for _ in range(rounds if patterns else 0):
-        base, adds = odds()
-        total = {True: 1.0, False: 1.0}
-        seen = [{y: {v: 0.5 for v in votes} for y in (True, False)} for _ in range(size)]
+    def adds() -> list[dict[int, float]]:
+        return [{GOOD: logit(r[GOOD]) - logit(prior), ABSTAIN: 0.0, BAD: -logit(r[BAD]) - logit(prior)} for r in right]
+
+    for _ in range(rounds):
+        votes = adds()
+        given = [{GOOD: 0, BAD: 0} for _ in range(size)]
+        correct = [{GOOD: 0.0, BAD: 0.0} for _ in range(size)]
         for pattern, n in patterns.items():
-            score = base + sum(add[v] for add, v in zip(adds, pattern, strict=True))
+            score = logit(prior) + sum(add[v] for add, v in zip(votes, pattern, strict=True))
             good = 1 / (1 + math.exp(-max(-30.0, min(30.0, score))))
-            for y, weight in ((True, good * n), (False, (1 - good) * n)):
-                total[y] += weight
-                for rule, v in zip(seen, pattern, strict=True):
-                    rule[y][v] += weight
-        prior = total[True] / (total[True] + total[False])
-        for chance, rule in zip(chances, seen, strict=True):
-            for y, most in ((True, MOST_FALSE_ALARMS), (False, 1.0)):
-                alarms = min(most, rule[y][BAD] / (rule[y][GOOD] + rule[y][BAD]))
-                chance[y] = {GOOD: 1 - alarms, ABSTAIN: 1.0, BAD: alarms}
-    return odds()
-
-
-def filter_by_votes(docs: DataFrame, rules: Mapping[str, tuple[str, float, float]] = RULES, least: float = 0.5, id_column: str = "doc_id",
+            for k, v in enumerate(pattern):
+                if v != ABSTAIN:
+                    given[k][v] += n
+                    correct[k][v] += n * (good if v == GOOD else 1 - good)
+        for k in range(size):
+            for v, belief in ((GOOD, prior), (BAD, TRUST)):
+                right[k][v] = (correct[k][v] / given[k][v] + belief) / 2 if given[k][v] else belief
+    return logit(prior), adds()
+
+
+def filter_by_votes(docs: DataFrame, rules: Mapping[str, tuple[str, float | None, float]] = RULES, least: float = 0.5, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Every document's measures, base_failed, probability and kept.
 
@@ -118,7 +119,7 @@ def filter_by_votes(docs: DataFrame, rules: Mapping[str, tuple[str, float, float
     each input row; other columns are ignored. The measures are computed once.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    votes = [F.when(F.expr(m) > high, BAD).when(F.expr(m) < low, GOOD).otherwise(ABSTAIN).alias(f"vote_{name}") for name, (m, low, high) in rules.items()]
+    votes = [F.when(F.expr(m) > high, BAD).when(F.expr(m) < F.lit(low), GOOD).otherwise(ABSTAIN).alias(f"vote_{name}") for name, (m, low, high) in rules.items()]
     names = [f"vote_{name}" for name in rules]
     measured = materialize(text_measures(docs, id_column, text_column).withColumn("base_failed", failed).select("*", *votes))
     counts = {tuple(r[:-1]): r[-1] for r in measured.filter("not base_failed").groupBy(*names).count().collect()}

@@ -74,14 +74,14 @@ def pretokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, str
 def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     """Vocabulary strings that, alone, are one pre-token and encode as that
     one token. Proven by encoding each of them."""
-    texts = []
-    for i in range(tokenizer.get_vocab_size()):
-        text = tokenizer.decode([i], skip_special_tokens=False)
-        if text and "�" not in text and "\0" not in text:
-            texts.append((i, text))
-    at, _, first, _ = pretokens([t for _, t in texts])
-    encoded = tokenizer.encode_batch([t for _, t in texts], add_special_tokens=False)
-    return {t: i for (i, t), e, n in zip(texts, encoded, np.diff(first), strict=True) if e.ids == [i] and n == 1}
+    whole, size = {}, tokenizer.get_vocab_size()
+    for lo in range(0, size, 4096):
+        texts = [(i, tokenizer.decode([i], skip_special_tokens=False)) for i in range(lo, min(lo + 4096, size))]
+        texts = [(i, t) for i, t in texts if t and "\ufffd" not in t and "\0" not in t]
+        _, _, first, _ = pretokens([t for _, t in texts])
+        encoded = tokenizer.encode_batch_fast([t for _, t in texts], add_special_tokens=False)
+        whole |= {t: i for (i, t), e, n in zip(texts, encoded, np.diff(first), strict=True) if e.ids == [i] and n == 1}
+    return whole
 
 
 def _byte_signs() -> dict[str, int]:
@@ -182,6 +182,11 @@ def _counter(spec: str, whole: tuple[tuple[str, int], ...]) -> TokenCounter:
     return TokenCounter(spec, dict(whole))
 
 
+@lru_cache(maxsize=1)
+def _proven(spec: str) -> tuple[tuple[str, int], ...]:
+    return tuple(whole_tokens(Tokenizer.from_str(spec)).items())
+
+
 class SharedTokenizer:
     """A tokenizer file read once by Spark's driver; every Python worker
     builds its counter once. Its size is that of the vocabulary."""
@@ -189,8 +194,7 @@ class SharedTokenizer:
     def __init__(self, spark, path: str):
         with open(path, encoding="utf-8") as f:
             spec = f.read()
-        whole = tuple(whole_tokens(Tokenizer.from_str(spec)).items())
-        self._shared = spark.sparkContext.broadcast((spec, whole))
+        self._shared = spark.sparkContext.broadcast((spec, _proven(spec)))
 
     def counter(self) -> TokenCounter:
         return _counter(*self._shared.value)
