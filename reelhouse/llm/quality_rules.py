@@ -78,34 +78,36 @@ def fit_votes(patterns: Mapping[tuple[int, ...], int], prior: float = 0.8, round
     """Expectation-maximisation over counts of vote combinations.
 
     Returns the log-odds of good before any vote, and what each vote of each
-    rule adds to them. A vote adds the log-odds of being right, as estimated
-    from the other votes on the same texts; an abstention adds nothing.
+    rule adds to them: how much likelier good texts are among those with this
+    vote than among all, by the current estimate. Abstentions add nothing.
     ``prior`` is the share of good texts believed before any vote.
     """
     size = len(next(iter(patterns), ()))
-    right = [{GOOD: prior, BAD: TRUST} for _ in range(size)]
+    share, right = prior, [{GOOD: prior, BAD: TRUST} for _ in range(size)]
 
     def logit(p: float) -> float:
         p = min(max(p, 1e-4), 1 - 1e-4)
         return math.log(p / (1 - p))
 
     def adds() -> list[dict[int, float]]:
-        return [{GOOD: logit(r[GOOD]) - logit(prior), ABSTAIN: 0.0, BAD: -logit(r[BAD]) - logit(prior)} for r in right]
+        return [{GOOD: logit(r[GOOD]) - logit(share), ABSTAIN: 0.0, BAD: -logit(r[BAD]) - logit(share)} for r in right]
 
     for _ in range(rounds):
-        votes = adds()
+        votes, good_texts = adds(), 0.0
         given = [{GOOD: 0, BAD: 0} for _ in range(size)]
         correct = [{GOOD: 0.0, BAD: 0.0} for _ in range(size)]
         for pattern, n in patterns.items():
             score = logit(prior) + sum(add[v] for add, v in zip(votes, pattern, strict=True))
             good = 1 / (1 + math.exp(-max(-30.0, min(30.0, score))))
+            good_texts += good * n
             for k, v in enumerate(pattern):
                 if v != ABSTAIN:
                     given[k][v] += n
                     correct[k][v] += n * (good if v == GOOD else 1 - good)
-        for k in range(size):
-            for v, belief in ((GOOD, prior), (BAD, TRUST)):
-                right[k][v] = (correct[k][v] / given[k][v] + belief) / 2 if given[k][v] else belief
+        share = good_texts / max(sum(patterns.values()), 1) or prior
+        for r, n, c in zip(right, given, correct, strict=True):
+            r[GOOD] = c[GOOD] / n[GOOD] if n[GOOD] else share
+            r[BAD] = (c[BAD] / n[BAD] + TRUST) / 2 if n[BAD] else TRUST
     return logit(prior), adds()
 
 

@@ -41,7 +41,7 @@ def texts(n, seed):
         elif kind == "capitals":
             words = [w.upper() + "!!" for w in words]
         elif kind == "repeats":
-            words = [w for w in words for _ in range(3)]
+            words = words[:12] * 8
         out.append((k, ". ".join(" ".join(words[i : i + 9]) for i in range(0, len(words), 9)), int(kind == "good")))
     return out
 
