@@ -7,11 +7,10 @@ one fixed-size buffer per task, never its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.calendar import in_calendar_range, utc_date
-from reelhouse.functions.parse import STAR_VALUES
 from reelhouse.operators.ratings import valid_ratings
 from reelhouse.sources.raw import read_raw
 
@@ -46,12 +45,16 @@ def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10000) -> DataFr
     ).select("movieId", "n_ratings", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p90"))
 
 
-def stratified_rating_sample(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample of valid rating rows drawn within each star value
-    with probability ``fraction``. Reproducible for the same seed and input
-    files; no shuffle."""
-    fractions = {s: fraction for s in STAR_VALUES}
-    return valid_ratings(ratings).sampleBy("rating", fractions, seed)
+def stratified_rating_sample(ratings: DataFrame, fraction: float = 0.01, seed: int = 42, row: Column | None = None) -> DataFrame:
+    """A sample of valid rating rows: each is drawn with probability
+    ``fraction``, and so within each star value too.
+
+    A hash of ``row`` and the seed decides, so the same seed and input give the
+    same rows however the input is split into tasks. ``row`` tells rows apart;
+    without it the row's values do, and equal rows are drawn together. No shuffle.
+    """
+    row = F.xxhash64(*ratings.columns) if row is None else row
+    return valid_ratings(ratings.filter(F.pmod(F.xxhash64(row, F.lit(seed)), F.lit(1_000_000)) < round(fraction * 1_000_000)))
 
 
 def approx_distinct_raters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,4 +70,5 @@ def approx_rating_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stratified_rating_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stratified_rating_sample(read_raw(spark, tables_dir, "ratings"))
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return stratified_rating_sample(read_raw(spark, tables_dir, "ratings"), row=place)

@@ -1,12 +1,7 @@
 """Connected groups of movies linked through the users who rated them.
 
-Label spreading on the bipartite user-movie graph: every movie starts with
-its own id as label; each round a user takes the smallest label of their
-movies and a movie the smallest label of its users. When no label changes,
-every movie carries the smallest movie id of its component. Each round is
-two joins and two grouped minima over the distinct edges. The edges are
-checkpointed once and the movie-grain labels after every round, so each
-round reads materialized inputs and the plan never grows.
+Every user links their movies to the smallest of them, which turns the
+user-movie graph into a much smaller graph of movies with the same components.
 """
 
 from __future__ import annotations
@@ -14,32 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.components import connected_components
 from reelhouse.operators.ratings import valid_ratings
 from reelhouse.sources.raw import read_raw
 
 
-def movie_components(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def movie_components(edges: DataFrame) -> DataFrame:
     """Per movie of the (userId, movieId) edges: component (smallest movie id
-    reachable through shared users) and component_movies.
-
-    Runs until no label changes; ``max_rounds`` only guards against a
-    non-converging input and raises when reached.
-    """
-    edges = edges.select("userId", "movieId").distinct().checkpoint(eager=True)
-    labels = edges.select("movieId").distinct().withColumn("label", F.col("movieId")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        user_labels = edges.join(labels, "movieId").groupBy("userId").agg(F.min("label").alias("ulabel"))
-        new = edges.join(user_labels, "userId").groupBy("movieId").agg(F.min("ulabel").alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "movieId").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_movies"))
-    return labels.join(sizes, "label").select(
-        "movieId", F.col("label").cast("int").alias("component"), "component_movies"
+    reachable through shared users) and component_movies."""
+    edges = edges.select("userId", "movieId")
+    least = edges.groupBy("userId").agg(F.min("movieId").alias("least"))
+    links = edges.join(least, "userId").select("movieId", "least").distinct()
+    found = connected_components(links, "movieId", "least")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_movies"))
+    return found.join(sizes, "component").select(
+        F.col("node").cast("int").alias("movieId"), F.col("component").cast("int").alias("component"), "component_movies"
     )
 
 

@@ -2,14 +2,15 @@
 
 All tables are Spark data-source Parquet tables in the session catalog, so
 the vectorized Parquet reader, predicate pushdown and partition pruning
-apply, and no Hive support is needed. Each table lives in a folder named
-after it under its database's location (the cluster's warehouse folder), and
-is registered with that path, so a session whose catalog does not remember an
-earlier run's table can still replace or extend it there.
+apply, and no Hive support is needed. Tables live in folders named after them
+under their database's location (the cluster's warehouse folder). A table that
+is only appended to keeps one folder, which a session whose catalog does not
+remember the table can extend; every replacement gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,16 +54,30 @@ def append_table(df: DataFrame, table: str, partition_by: Sequence[str] | None =
     rewritten. Every call appends again.
     """
     writer = df.write.mode("append").format("parquet").option("compression", codec)
-    writer = writer.option("path", table_location(df.sparkSession, table))
+    if not df.sparkSession.catalog.tableExists(table):
+        writer = writer.option("path", table_location(df.sparkSession, table))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
 
 
 def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] | None = None, codec: str = DEFAULT_CODEC) -> None:
-    """Write ``df`` as ``table``, replacing what a previous run wrote."""
-    writer = df.write.mode("overwrite").format("parquet").option("compression", codec)
-    writer = writer.option("path", table_location(df.sparkSession, table))
+    """Make ``df`` the content of ``table``.
+
+    The rows go to a new folder, and the catalog's table is then pointed at
+    it. ``df`` may read ``table`` itself, readers of the former content finish
+    undisturbed, and a failed write changes nothing. Former folders stay until
+    an operator removes them.
+    """
+    spark = df.sparkSession
+    folder = f"{table_location(spark, table)}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.option("compression", codec)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    writer.parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
+    if partition_by:
+        spark.sql(f"CREATE TABLE {quote_name(table)} USING parquet LOCATION '{folder}'")
+        spark.catalog.recoverPartitions(table)
+    else:
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)

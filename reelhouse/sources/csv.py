@@ -45,13 +45,16 @@ def read_csv(
     """Read delimited text with a header line; columns bound by header name.
 
     Every value stays text. The header may list the columns in any order; a
-    required column missing from it raises MissingColumnError naming it.
+    required column missing from it raises MissingColumnError naming it. All files
+    of one call must have the same header: reading one that differs fails.
     ``multi_line`` allows quoted line breaks; it reads each file in one task,
     so a large delivery should arrive as many files (or set it to False when
     values hold no line breaks, to split files).
     """
     reader = spark.read.options(**{**_READ_OPTIONS, "sep": sep, "escape": escape, "multiLine": str(multi_line).lower()})
-    df = reader.csv(path if isinstance(path, str) else list(path))
+    paths = path if isinstance(path, str) else list(path)
+    # The first file's header gives the order; every file is then held to it.
+    df = reader.schema(reader.csv(paths).schema).option("enforceSchema", "false").csv(paths)
     return bind_schema(df, text_schema(*columns))
 
 

@@ -25,8 +25,10 @@ from reelhouse.sources.catalog import ensure_database, replace_table, table_loca
 
 
 def read_parquet_stream(spark: SparkSession, landing_dir: str, schema: StructType,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
-    """New Parquet files of ``landing_dir`` as a stream, oldest first."""
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """New Parquet files of ``landing_dir`` as a stream, oldest first. Without
+    a limit one run takes all waiting files together, so a table that is kept
+    whole is written once a run and not once a file."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -144,7 +146,8 @@ def maintain_hourly_counts(spark: SparkSession, landing_dir: str, table: str, ch
     if "." in table:
         ensure_database(spark, table.split(".")[0])
     path = table_location(spark, table)
-    stream = read_parquet_stream(spark, landing_dir, RAW_RATINGS)
+    # File by file: the watermark follows the order in which files came.
+    stream = read_parquet_stream(spark, landing_dir, RAW_RATINGS, max_files_per_trigger=1)
     query = (
         hourly_counts_with_watermark(stream, delay).writeStream.outputMode("append").format("parquet")
         .option("path", path).option("checkpointLocation", checkpoint_location)

@@ -64,6 +64,8 @@ def _load(spark: SparkSession, facts: DataFrame, table: str, checkpoint_location
     query.awaitTermination()
     stored = spark.read.parquet(path)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} USING parquet LOCATION '{path}'")
+    # The table may have been listed before these files came.
+    spark.catalog.refreshTable(table)
     return stored
 
 

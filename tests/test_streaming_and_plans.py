@@ -84,6 +84,8 @@ def test_watermark_drops_events_later_than_a_day(spark, scratch_dir):
     batches = [
         [("1", "1", "4", str(10 * day)), ("1", "1", "4", str(10 * day + 60))],
         [("1", "2", "4", str(13 * day))],
+        # A batch drops what the watermark before the previous one excludes.
+        [("1", "2", "4", str(13 * day + 60))],
         [("1", "1", "4", str(10 * day + 120)), ("1", "3", "4", str(13 * day - 3600))],
         [("1", "9", "4", str(20 * day))],
     ]
