@@ -269,3 +269,12 @@ def test_bulk_account_scores_highest(spark):
     rows += [("1", str(m), "4.0", str(1_600_000_000 + m // 20)) for m in range(400)]
     scores = {r["userId"]: r["score"] for r in models.rating_anomaly_scores(spark.createDataFrame(rows, RATINGS)).collect()}
     assert max(scores, key=scores.get) == 1
+
+
+def test_every_user_gets_recommendations(spark):
+    """User 99 rated nearly everything that a first pass suggests."""
+    rows = [(str(u), str(1 + (u * 7 + k * 11) % 119), "4.0", str(1_000_000_000 + k)) for u in range(1, 40) for k in range(12)]
+    rows += [("99", str(m), "5.0", "1000000500") for m in range(1, 100)]
+    ratings = spark.createDataFrame(rows, "userId string, movieId string, rating string, timestamp string")
+    found = models.top_n_recommendations(ratings, slack=3).groupBy("userId").count().collect()
+    assert len(found) == 40 and {r["count"] for r in found} == {10}
