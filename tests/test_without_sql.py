@@ -6,6 +6,7 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,25 @@ def test_approx_similar_movies_recall_and_exact_values(spark, valid_rows):
     assert strong and sum(p in got for p in strong) >= 0.9 * len(strong)
 
 
+def test_signatures_keep_small_sets_with_one_common_item_apart(spark):
+    # Made-up sets: 300 sets of 20 items that share item 0 only, and 100 pairs
+    # of sets with 15 of 20 items in common (Jaccard 0.6).
+    sets = {k: [0, *range(1000 + 20 * k, 1019 + 20 * k)] for k in range(300)}
+    for k in range(100):
+        common = list(range(100_000 + 100 * k, 100_015 + 100 * k))
+        sets[1000 + 2 * k] = common + [common[-1] + i for i in range(1, 6)]
+        sets[1001 + 2 * k] = common + [common[-1] + i for i in range(6, 11)]
+    df = spark.createDataFrame([(k, i) for k, items in sets.items() for i in items], "k int, i int")
+    sig = {r["k"]: r["sig"] for r in similarity.minhash_signatures(df, "k", "i", 120).collect()}
+
+    def meet(a, b):
+        return any(sig[a][j:j + 4] == sig[b][j:j + 4] for j in range(0, 120, 4))
+
+    assert set(sig) == set(sets)
+    assert sum(meet(a, b) for a in range(300) for b in range(a)) <= 45  # of 44,850 pairs
+    assert sum(meet(1000 + 2 * k, 1001 + 2 * k) for k in range(100)) >= 90
+
+
 def test_components_match_union_find(spark):
     # Made-up ratings: users link movies into three groups; one movie stands alone.
     edges = [(1, 10), (1, 11), (2, 11), (2, 12), (3, 20), (3, 21), (4, 30), (5, 12), (5, 13), (6, 21), (6, 22)]
@@ -181,9 +201,14 @@ def test_similar_movies_by_tags_matches_brute_force(spark):
     assert sorted(split, key=str) == sorted(tags.similar_movies_by_tags(df).collect(), key=str)
 
 
-def test_user_neighbors_are_ranked_and_exclude_self(spark, sf):
+def test_every_user_has_ranked_neighbours(spark, sf, valid_rows):
     rows = similarity.user_similarity_neighbors_job(spark, sf).collect()
-    assert all(r["userId"] != r["neighborId"] and 1 <= r["rank"] <= 20 and -1 <= r["similarity"] <= 1 for r in rows)
+    assert all(r["userId"] != r["neighborId"] and -1 <= r["similarity"] <= 1 for r in rows)
+    ranks = defaultdict(list)
+    for r in rows:
+        ranks[r["userId"]].append(r["rank"])
+    assert set(ranks) == {u for u, *_ in valid_rows}
+    assert all(sorted(v) == list(range(1, 21)) for v in ranks.values())
 
 
 def test_baseline_and_models_run_sane(spark, sf):
@@ -197,12 +222,32 @@ def test_baseline_and_models_run_sane(spark, sf):
     assert 1 in scores and scores[1] > sorted(scores.values())[len(scores) // 2]
 
 
-def test_recommendations_exclude_rated_movies(spark, sf):
-    recs = models.top_n_recommendations_job(spark, sf)
-    rated = valid_ratings(read_raw(spark, sf, "ratings")).select("userId", "movieId").distinct()
-    assert recs.join(rated, ["userId", "movieId"]).count() == 0
-    per_user = recs.groupBy("userId").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r")).collect()
-    assert all(r["n"] == r["r"] <= 10 for r in per_user)
+def test_recommendations_exclude_rated_movies(spark, sf, valid_rows):
+    recs = [tuple(r) for r in models.top_n_recommendations_job(spark, sf).collect()]
+    rated, movies = defaultdict(set), {m for _, m, _, _ in valid_rows}
+    for u, m, _, _ in valid_rows:
+        rated[u].add(m)
+    assert not any(m in rated[u] for u, _, m, _ in recs)
+    per_user = Counter(u for u, *_ in recs)
+    assert all(per_user[u] == min(10, len(movies - seen)) for u, seen in rated.items())
+
+
+def test_recommendations_equal_brute_force_in_any_blocks(spark):
+    # Made-up factors. User 0 has rated the 150 best movies for them, user 1
+    # all but three movies, and user 2 nothing.
+    rnd = np.random.default_rng(4)
+    users, movies = rnd.normal(1, 0.3, (30, 5)).astype("f4"), (rnd.normal(1, 0.3, (200, 5)) * rnd.uniform(0.2, 1.5, (200, 1))).astype("f4")
+    movies[7] = movies[8]  # a tie
+    score = users @ movies.T
+    rated = {u: set(rnd.choice(200, 20, replace=False).tolist()) for u in range(3, 30)}
+    rated |= {0: set(np.argsort(-score[0])[:150].tolist()), 1: set(range(3, 200)), 2: set()}
+    factors = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(f)], "id int, features array<float>") for f in (users, movies)]
+    seen = spark.createDataFrame([(u, m) for u, ms in rated.items() for m in ms], "userId int, movieId int")
+    want = {(u, k + 1, m) for u in range(30)
+            for k, m in enumerate(sorted(set(range(200)) - rated[u], key=lambda m: (-score[u, m], m))[:10])}
+    for block in (16, 1000):
+        got = models.recommend_unrated(*factors, seen, block_movies=block).collect()
+        assert {(r["userId"], r["rank"], r["movieId"]) for r in got} == want and len(got) == len(want)
 
 
 def _low_rank_ratings(spark, n_users=120, n_movies=60, seed=3):
@@ -248,6 +293,45 @@ def test_neighbours_share_taste(spark):
     assert rows and len(same) >= 0.9 * len(rows)
 
 
+def test_neighbours_match_brute_force(spark):
+    # Made-up users in 60 circles of 25 who rate alike, one who gave a single
+    # rating and one whose ratings are all equal.
+    rnd = np.random.default_rng(8)
+    rows = []
+    for u in range(1500):
+        taste = np.random.default_rng(u % 60)
+        for m, r in zip(taste.choice(800, 40, replace=False), taste.uniform(0.5, 5, 40), strict=True):
+            if rnd.random() < 0.8:
+                rows.append((u, int(m), float(np.clip(round(2 * (r + rnd.normal(0, 0.4))) / 2, 0.5, 5))))
+    rows += [(2000, 5, 4.0), *((2001, m, 3.0) for m in range(10))]
+    df = spark.createDataFrame([(str(u), str(m), str(r), "1500000000") for u, m, r in rows], RATINGS)
+    got = defaultdict(list)
+    for r in similarity.user_similarity_neighbors(df, window=128).collect():
+        got[r["userId"]].append((r["neighborId"], r["similarity"]))
+    users = sorted({u for u, *_ in rows})
+    assert sorted(got) == users and all(len(dict(v)) == 20 for v in got.values())
+    at = {u: k for k, u in enumerate(users)}
+    value, has = np.zeros((len(users), 800)), np.zeros((len(users), 800), dtype=bool)
+    for u, m, r in rows:
+        value[at[u], m], has[at[u], m] = r, True
+    mean = (value.sum(axis=1) + 5 * value.sum() / has.sum()) / (has.sum(axis=1) + 5)
+    centred = np.where(has, value - mean[:, None], 0)
+    centred /= np.linalg.norm(centred, axis=1, keepdims=True)
+    exact = centred @ centred.T
+    assert [(u, v, s, exact[at[u], at[v]]) for u, vs in got.items() for v, s in vs if abs(exact[at[u], at[v]] - s) > 1e-9] == []
+    np.fill_diagonal(exact, -1)
+    found = [len({at[v] for v, _ in got[u]} & set(np.argsort(-exact[at[u]])[:20].tolist())) for u in range(1500)]
+    assert sum(found) >= 0.9 * 20 * 1500
+
+
+def test_neighbours_of_few_or_no_users(spark):
+    df = spark.createDataFrame([("1", "1", "4", "1"), ("2", "1", "4", "1"), ("3", "2", "1", "1"), (None, "x", None, "1")], RATINGS)
+    got = similarity.user_similarity_neighbors(df).collect()
+    assert sorted((r["userId"], r["neighborId"]) for r in got) == [(1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)]
+    assert similarity.user_similarity_neighbors(df.limit(1)).collect() == []
+    assert similarity.user_similarity_neighbors(df.limit(0)).collect() == []
+
+
 def test_kmeans_separates_made_up_groups(spark):
     # Made-up catalogue: two genre groups with different mean ratings.
     movies = spark.createDataFrame(
