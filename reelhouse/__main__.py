@@ -1,9 +1,12 @@
-"""Command line: build the warehouse tables from raw tables.
+"""Command line: build the warehouse tables from raw tables or CSV files.
 
     python -m reelhouse build --tables DIR [--database NAME] [--tz ZONE]
+    python -m reelhouse load --files DIR [--raw-database NAME] [--database NAME] [--tz ZONE]
 
-DIR holds movies.parquet, ratings.parquet and tags.parquet (all-text raw
-tables). The five warehouse tables are written to NAME in the session
+``build`` reads movies.parquet, ratings.parquet and tags.parquet (all-text raw
+tables) in DIR. ``load`` first appends the delivered movies.csv, ratings.csv
+and tags.csv in DIR, each a file or a folder of files with header lines, to the
+raw tables of the catalog, and builds from all that these hold. The five warehouse tables are written to NAME in the session
 catalog, replacing a previous run's tables; the row count of each is
 printed. Cluster settings (master, executors, warehouse and checkpoint
 folders) come from spark-submit or spark-defaults as usual; the adaptive
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 import argparse
 
-from reelhouse.plans.warehouse import DEFAULT_DATABASE, build_warehouse
+from reelhouse.plans.warehouse import DEFAULT_DATABASE, build_warehouse, land_raw
 from reelhouse.session import build_session
 from reelhouse.sources.raw import read_raw
 
@@ -25,19 +28,22 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     build = sub.add_parser("build", help="build the five warehouse tables")
     build.add_argument("--tables", required=True, help="folder of the raw Parquet tables")
-    build.add_argument("--database", default=DEFAULT_DATABASE)
-    build.add_argument("--tz", default="UTC", help="time zone of the calendar columns")
+    load = sub.add_parser("load", help="land CSV files, then build the five warehouse tables")
+    load.add_argument("--files", required=True, help="folder of the delivered CSV files")
+    load.add_argument("--raw-database", default="movie_raw", help="database of the raw tables")
+    for command in (build, load):
+        command.add_argument("--database", default=DEFAULT_DATABASE)
+        command.add_argument("--tz", default="UTC", help="time zone of the calendar columns")
     args = parser.parse_args(argv)
 
-    spark = build_session("reelhouse-build")
-    result = build_warehouse(
-        spark,
-        read_raw(spark, args.tables, "movies"),
-        read_raw(spark, args.tables, "ratings"),
-        read_raw(spark, args.tables, "tags"),
-        database=args.database,
-        tz=args.tz,
-    )
+    spark = build_session(f"reelhouse-{args.command}")
+    names = ("movies", "ratings", "tags")
+    if args.command == "load":
+        land_raw(spark, {name: f"{args.files}/{name}.csv" for name in names}, args.raw_database)
+        raw = [spark.table(f"{args.raw_database}.{name}") for name in names]
+    else:
+        raw = [read_raw(spark, args.tables, name) for name in names]
+    result = build_warehouse(spark, *raw, database=args.database, tz=args.tz)
     for row in result.collect():
         print(f"{row['table_name']}\t{row['row_count']}")
 

@@ -10,7 +10,7 @@ return the table as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.calendar import calendar_columns
@@ -216,12 +216,9 @@ def land_raw(spark: SparkSession, files: dict[str, str], database: str) -> DataF
     ensure_database(spark, database)
     rows = []
     for name in ("movies", "ratings", "tags"):
-        # Parse each delivery once: the checkpoint keeps the parsed rows in
-        # the cluster's checkpoint folder for the append, the count and the
-        # audit, instead of reading the text file three times.
-        df = read_csv(spark, files[name], RAW_FILE_COLUMNS[name]).checkpoint(eager=True)
-        append_table(df, f"{database}.{name}")
-        landed = df.count()
+        df = read_csv(spark, files[name], RAW_FILE_COLUMNS[name])
+        landed = Observation()
+        append_table(df.observe(landed, F.count(F.lit(1)).alias("n")), f"{database}.{name}")
         repeated = duplicate_keys(df, ["movieId", "userId"]).count() if name == "ratings" else None
-        rows.append((name, landed, repeated))
+        rows.append((name, landed.get["n"], repeated))
     return spark.createDataFrame(rows, "table_name string, rows_landed bigint, repeated_pairs bigint")
