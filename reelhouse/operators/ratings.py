@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.parse import is_star_rating, parse_int
@@ -54,3 +54,10 @@ def movie_stats(valid: DataFrame) -> DataFrame:
         F.sum("rating").alias("rating_sum"),
         F.avg("rating").alias("avg_rating"),
     )
+
+
+def movie_sums(valid: DataFrame) -> tuple[DataFrame, Column]:
+    """Per movie n_ratings and rating_sum, and the global mean taken from
+    these sums, so that both come from one pass over the ratings."""
+    sums = movie_stats(valid).select("movieId", "n_ratings", "rating_sum")
+    return sums, sums.agg(F.sum("rating_sum") / F.sum("n_ratings")).scalar()

@@ -16,7 +16,7 @@ from reelhouse.functions.calendar import in_calendar_range, utc_date, utc_hour
 from reelhouse.functions.genres import movie_genre_pairs
 from reelhouse.functions.parse import STAR_VALUES, parse_int, parse_long
 from reelhouse.functions.titles import title_year
-from reelhouse.operators.ratings import catalogue_titles, movie_stats, valid_ratings
+from reelhouse.operators.ratings import catalogue_titles, movie_stats, movie_sums, valid_ratings
 from reelhouse.operators.relational import grouped_stats
 from reelhouse.operators.schema import parse_ratings
 from reelhouse.sources.raw import read_raw
@@ -48,13 +48,10 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, min_ratings: int = 5
 
 def weighted_rating_ranking(ratings: DataFrame, m: int = 100) -> DataFrame:
     """Damped mean per rated movie: (v*R + m*C) / (v + m), with C the mean of
-    all valid ratings, v the movie's count and R its mean. C is a scalar
-    subquery, evaluated once and inlined."""
-    valid = valid_ratings(ratings)
-    c = valid.agg(F.avg("rating")).scalar()
-    stats = movie_stats(valid)
-    score = (F.col("n_ratings") * F.col("avg_rating") + F.lit(m) * c) / (F.col("n_ratings") + F.lit(m))
-    return stats.select("movieId", "n_ratings", "avg_rating", score.alias("score"))
+    all valid ratings, v the movie's count and R its mean."""
+    sums, c = movie_sums(valid_ratings(ratings))
+    score = (F.col("rating_sum") + F.lit(m) * c) / (F.col("n_ratings") + F.lit(m))
+    return sums.select("movieId", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"), score.alias("score"))
 
 
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
