@@ -324,6 +324,22 @@ def test_neighbours_match_brute_force(spark):
     assert sum(found) >= 0.9 * 20 * 1500
 
 
+def test_neighbours_of_users_without_circles(spark):
+    # Made-up users who pick and rate movies at random, most of them a few hits.
+    rnd = np.random.default_rng(4)
+    value = np.where(rnd.random((1200, 400)) < np.maximum(0.9 / np.arange(1, 401), 0.02), rnd.integers(1, 11, (1200, 400)) / 2, 0)
+    value[:, 0] = np.maximum(value[:, 0], 0.5)
+    df = spark.createDataFrame([(str(u), str(m), str(value[u, m]), "1500000000") for u, m in np.argwhere(value).tolist()], RATINGS)
+    centred = np.where(value > 0, value - ((value.sum(axis=1) + 5 * value[value > 0].mean()) / ((value > 0).sum(axis=1) + 5))[:, None], 0)
+    centred /= np.linalg.norm(centred, axis=1, keepdims=True)
+    exact = np.round(centred @ centred.T, 12)
+    np.fill_diagonal(exact, -2)
+    got = defaultdict(list)
+    for r in similarity.user_similarity_neighbors(df, window=300).orderBy("userId", "rank").collect():
+        got[r["userId"]].append(r["neighborId"])
+    assert [u for u in range(1200) if got[u] != np.argsort(-exact[u], kind="stable")[:20].tolist()] == []
+
+
 def test_neighbours_of_few_or_no_users(spark):
     df = spark.createDataFrame([("1", "1", "4", "1"), ("2", "1", "4", "1"), ("3", "2", "1", "1"), (None, "x", None, "1")], RATINGS)
     got = similarity.user_similarity_neighbors(df).collect()
