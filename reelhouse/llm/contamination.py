@@ -2,15 +2,18 @@
 
 Word n-grams of the items that are rare in the corpus are seeds: a document
 that has a seed is compared with the seed's items by Smith-Waterman alignment
-of words around it. Only documents with a seed leave the scan.
+of words around it. Only documents with a seed leave the scan. Words are equal
+whatever their case and the punctuation attached to them.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,35 @@ SEED_WORDS = 3
 # about 50 bytes a word), so what each task receives does not grow.
 BLOCK_WORDS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
+# Punctuation and symbols among the code points of up to three bytes.
+_SIGNS = np.array([unicodedata.category(chr(c))[0] in "PS" for c in range(1 << 16)])
+
+
+def _folded_words(texts: pa.Array) -> Words:
+    """The words of every text in lower case, without the signs at their edges.
+    Words of nothing but signs stay, so places count as in the text."""
+    texts = pc.utf8_lower(texts.cast(pa.large_string()))
+    for sign, plain in (("ß", "ss"), ("ς", "σ")):  # capitals do not tell these apart
+        texts = pc.replace_substring(texts, sign, plain)
+    words = words_of(texts)
+    data = words.data
+    sign = _SIGNS[data] & (data < 0x80)
+    for least, most, size in ((0xC2, 0xDF, 2), (0xE0, 0xEF, 3)):
+        at = np.flatnonzero((data >= least) & (data <= most))
+        code = data[at].astype(np.int64) & (0x3F >> (size - 1))
+        for k in range(1, size):
+            code = code << 6 | data[at + k] & 0x3F
+        at = at[_SIGNS[code]]
+        for k in range(size):
+            sign[at + k] = True
+    edged = np.flatnonzero(sign[words.starts] | sign[words.ends - 1])
+    inner = np.flatnonzero(~sign)
+    lo = np.searchsorted(inner, words.starts[edged])
+    hi = np.searchsorted(inner, words.ends[edged])
+    edged, lo, hi = edged[hi > lo], lo[hi > lo], hi[hi > lo]
+    starts, ends = words.starts.copy(), words.ends.copy()
+    starts[edged], ends[edged] = inner[lo], inner[hi - 1] + 1
+    return Words(data, starts, ends, words.first)
 
 
 def _seeds(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +94,7 @@ def _seed_counts(seeds: np.ndarray, n: int):
         for batch in batches:
             texts = batch.column("text")
             for lo, hi in slices(texts):
-                words = words_of(texts.slice(lo, hi - lo))
+                words = _folded_words(texts.slice(lo, hi - lo))
                 for size in range(1, n + 1):
                     found = np.searchsorted(seeds, grams := words.ngrams(size)[0])
                     found[found == len(seeds)] = 0
@@ -78,7 +110,7 @@ class _Items:
 
     def __init__(self, ids: list, texts: list[str], n: int):
         self.ids, self.n = ids, n
-        self.words = words_of(pa.array(texts, pa.string()))
+        self.words = _folded_words(pa.array(texts, pa.string()))
         hashes, item, place = _seeds(self.words, n)
         order = np.argsort(hashes, kind="stable")
         self.seeds, self.item, self.place = hashes[order], item[order], place[order]
@@ -138,7 +170,7 @@ def _find(shared, threshold: float):
             texts = batch.column("text")
             for lo, hi in slices(texts):
                 best: dict[tuple[int, int], tuple[float, int]] = {}
-                for text, item, share, last in block.matches(words_of(texts.slice(lo, hi - lo))):
+                for text, item, share, last in block.matches(_folded_words(texts.slice(lo, hi - lo))):
                     if share >= threshold and share > best.get((text, item), (0.0, 0))[0]:
                         best[text, item] = share, last
                 rows = sorted(best)
@@ -188,7 +220,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     ``seed_words``-word n-gram of the item; those that make up more than
     ``rare`` of all seed finds are left to the item's rarer half) and an
     alignment that scores at least ``threshold`` of the item's own: 1.0 is an
-    exact copy. Columns: the id, item_id, score and last_word (the word of the
+    exact copy, but for case and punctuation at the edges of words. Columns: the id, item_id, score and last_word (the word of the
     document at which the alignment ends, from 0). A document and item come at
     most once per input row. Null and empty texts on either side match
     nothing. Other columns are ignored. No text is shuffled.
