@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,21 +35,26 @@ PAIR = re.compile(
         (?:(?P<quote>["'`])(?P<literal>(?:(?!(?P=quote))[^\\\n]|\\.)*)(?P=quote)|\$?\{?(?P<bare>[^\s"'`,;(){}\[\]]+))""",
     re.ASCII | re.VERBOSE,
 )
-# Weights of the parts of a name; a name scores the highest of its parts.
+# Weights of the words of a name, or of two in a row; a name scores the highest.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pass": 0.7, "secret": 1.0, "token": 0.9, "apikey": 1.0, "credential": 0.9,
     "credentials": 0.9, "private": 0.6, "auth": 0.6, "signature": 0.5, "salt": 0.5, "key": 0.5,
+    "privatekey": 0.9, "secretkey": 1.0, "accesskey": 0.8, "accountkey": 0.8, "encryptionkey": 0.8, "signingkey": 0.8,
 }
 # Values that stand for a secret without being one.
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|<.*>|\$\{.*\}|%\(.*\)s|none|null|true|false|changeme|example.*|your[_-].*|.*placeholder.*|todo)$")
 THRESHOLD = 0.75
 SHORTEST = 8
+# Under names that often hold plain values too (key, auth), only literals that
+# look generated count: long, and with many changes between kinds of signs.
+GENERATED_LENGTH = 16
+CHANGE = re.compile(r"[a-z](?=[A-Z])|[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
 
 
 def name_score(name: str) -> float:
-    """How sensitive the last two words of a name are: 0 to 1."""
+    """How sensitive the words of a name are: 0 to 1."""
     parts = [p.lower() for p in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
-    return max([SENSITIVE.get(p, 0.0) for p in parts[-2:]] + [SENSITIVE.get("".join(parts[-2:]), 0.0)])
+    return max((SENSITIVE.get(p, 0.0) for p in [*parts, *map("".join, pairwise(parts))]), default=0.0)
 
 
 def randomness(literal: str) -> float:
@@ -60,6 +66,12 @@ def randomness(literal: str) -> float:
     return min(1.0, entropy / min(math.log2(n), 4.5))
 
 
+def looks_generated(literal: str) -> bool:
+    """Whether a literal is long and mixed enough to be a key, not a word."""
+    plain = re.sub(r"[\W_]", "", literal)
+    return len(plain) >= GENERATED_LENGTH and randomness(plain) >= 0.7 and 5 * len(CHANGE.findall(plain)) >= len(plain)
+
+
 def _pairs(text: str) -> Iterator[re.Match]:
     """Assignments, which never span lines: only lines with a sign are read."""
     at = 0
@@ -71,7 +83,8 @@ def _pairs(text: str) -> Iterator[re.Match]:
 
 def literal_spans(text: str) -> list[tuple[int, int]]:
     """Literals that a sensitive name is assigned, directly or through other
-    names. Two thirds of the score come from the name, one from the literal."""
+    names. Two thirds of the score come from the name, one from the literal;
+    one that looks generated needs no more than a name of some weight."""
     values: dict[str, tuple[int, int]] = {}
     aliases: list[tuple[str, str]] = []
     sensitive: dict[str, float] = {}
@@ -100,7 +113,8 @@ def literal_spans(text: str) -> list[tuple[int, int]]:
     for name, (start, end) in values.items():
         weight = max(sensitive.get(name, 0.0), sensitive.get(name.split("\0")[0], 0.0))
         literal = text[start:end]
-        if weight and " " not in literal and (2 * weight + randomness(literal)) / 3 >= THRESHOLD and re.search(r"\d|[^\w]|[a-z][A-Z]", literal):
+        likely = (2 * weight + randomness(literal)) / 3 >= THRESHOLD or looks_generated(literal)
+        if weight and " " not in literal and likely and re.search(r"\d|[^\w]|[a-z][A-Z]", literal):
             found.append((start, end))
     return found
 
