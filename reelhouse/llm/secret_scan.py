@@ -88,10 +88,14 @@ def literal_spans(text: str) -> list[tuple[int, int]]:
     values: dict[str, tuple[int, int]] = {}
     aliases: list[tuple[str, str]] = []
     sensitive: dict[str, float] = {}
-    for m in _pairs(text):
+    pairs = list(_pairs(text))
+    assigned = {m["name"] for m in pairs}
+    for m in pairs:
         name, group = m["name"], "literal" if m["quote"] else "bare"
         sensitive[name] = max(sensitive.get(name, 0.0), name_score(name))
-        if group == "bare" and re.fullmatch(r"[A-Za-z_][A-Za-z_.]*", m["bare"]):
+        # A bare value is a reference if the text assigns that name, or if it
+        # has no digits and so may be a name from elsewhere.
+        if group == "bare" and (m["bare"] in assigned or re.fullmatch(r"[A-Za-z_][A-Za-z_.]*", m["bare"])):
             aliases.append((name, m["bare"]))
             continue
         start, end = m.span(group)
