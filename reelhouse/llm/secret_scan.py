@@ -35,6 +35,18 @@ PAIR = re.compile(
         (?:(?P<quote>["'`])(?P<literal>(?:(?!(?P=quote))[^\\\n]|\\.)*)(?P=quote)|\$?\{?(?P<bare>[^\s"'`,;(){}\[\]]+))""",
     re.ASCII | re.VERBOSE,
 )
+# Literals over several lines: triple-quoted strings and YAML block values.
+TRIPLE = re.compile(
+    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*(?::=|=>|=|:)[ \t]*[A-Za-z]{0,2}(?P<quote>"{3}|'{3})(?P<literal>.*?)(?P=quote)""",
+    re.ASCII | re.DOTALL,
+)
+BLOCK = re.compile(
+    r"""^(?P<indent>[ ]*+)(?:-[ ]++)?["']?(?P<name>[A-Za-z_][\w.-]*+)["']?[ ]*:[ ]*(?P<quote>[|>])[-+0-9]*[ \t]*\r?\n
+        (?P<literal>(?:(?P=indent)[ ]++[^\s][^\n]*+(?:\n|\Z)|[ \t\r]*+\n)+)""",
+    re.ASCII | re.MULTILINE | re.VERBOSE,
+)
+# Private keys in their usual armour, whatever they are assigned to.
+ARMOUR = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END (?:[A-Z0-9]+ )*PRIVATE KEY-----")
 # Weights of the words of a name, or of two in a row; a name scores the highest.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pass": 0.7, "secret": 1.0, "token": 0.9, "apikey": 1.0, "credential": 0.9,
@@ -45,6 +57,10 @@ SENSITIVE = {
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|<.*>|\$\{.*\}|%\(.*\)s|none|null|true|false|changeme|example.*|your[_-].*|.*placeholder.*|todo)$")
 THRESHOLD = 0.75
 SHORTEST = 8
+# Literals with white space count under names of at least this weight, if they
+# hold more than words and the signs of a sentence.
+STRONG = 0.9
+NOT_PROSE = re.compile(r"\d|[^\w\s.,:;!?'-]|[a-z][A-Z]")
 # Under names that often hold plain values too (key, auth), only literals that
 # look generated count: long, and with many changes between kinds of signs.
 GENERATED_LENGTH = 16
@@ -73,12 +89,16 @@ def looks_generated(literal: str) -> bool:
 
 
 def _pairs(text: str) -> Iterator[re.Match]:
-    """Assignments, which never span lines: only lines with a sign are read."""
+    """Assignments, first those within a line: only lines with a sign are read."""
     at = 0
     for line in text.split("\n"):
         if "=" in line or ":" in line:
             yield from PAIR.finditer(text, at, at + len(line))
         at += len(line) + 1
+    if '"""' in text or "'''" in text:
+        yield from TRIPLE.finditer(text)
+    if "|" in text or ">" in text:
+        yield from BLOCK.finditer(text)
 
 
 def literal_spans(text: str) -> list[tuple[int, int]]:
@@ -98,7 +118,7 @@ def literal_spans(text: str) -> list[tuple[int, int]]:
         if group == "bare" and (m["bare"] in assigned or re.fullmatch(r"[A-Za-z_][A-Za-z_.]*", m["bare"])):
             aliases.append((name, m["bare"]))
             continue
-        start, end = m.span(group)
+        start, end = m.end(group) - len(m[group].lstrip()), m.start(group) + len(m[group].rstrip())
         if end - start >= SHORTEST and not PLACEHOLDER.match(m[group]):
             values[name if name not in values else f"{name}\0{start}"] = start, end
             sensitive.setdefault(f"{name}\0{start}", sensitive[name])
@@ -113,14 +133,21 @@ def literal_spans(text: str) -> list[tuple[int, int]]:
             if sensitive.get(source, 0.0) < sensitive[target]:
                 sensitive[source] = sensitive[target]
                 todo.append(source)
-    found = []
+    found = [m.span() for m in ARMOUR.finditer(text)]
     for name, (start, end) in values.items():
         weight = max(sensitive.get(name, 0.0), sensitive.get(name.split("\0")[0], 0.0))
         literal = text[start:end]
         likely = (2 * weight + randomness(literal)) / 3 >= THRESHOLD or looks_generated(literal)
-        if weight and " " not in literal and likely and re.search(r"\d|[^\w]|[a-z][A-Z]", literal):
+        if re.search(r"\s", literal):
+            likely = likely and weight >= STRONG and NOT_PROSE.search(literal)
+        if weight and likely and re.search(r"\d|[^\w]|[a-z][A-Z]", literal):
             found.append((start, end))
-    return found
+    outer, last = [], 0
+    for start, end in sorted(found, key=lambda s: (s[0], -s[1])):
+        if end > last:  # else it lies within another literal
+            outer.append((start, end))
+            last = end
+    return outer
 
 
 def secret_spans(text: str) -> list[tuple[int, str, int]]:
@@ -128,7 +155,7 @@ def secret_spans(text: str) -> list[tuple[int, str, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= ASSIGN_LENGTH]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "-----BEGIN " in text:
         found += [(start, 3, end) for start, end in literal_spans(text)]
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
