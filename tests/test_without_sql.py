@@ -376,5 +376,5 @@ def test_every_user_gets_recommendations(spark):
     rows = [(str(u), str(1 + (u * 7 + k * 11) % 119), "4.0", str(1_000_000_000 + k)) for u in range(1, 40) for k in range(12)]
     rows += [("99", str(m), "5.0", "1000000500") for m in range(1, 100)]
     ratings = spark.createDataFrame(rows, "userId string, movieId string, rating string, timestamp string")
-    found = models.top_n_recommendations(ratings, slack=3).groupBy("userId").count().collect()
+    found = models.top_n_recommendations(ratings).groupBy("userId").count().collect()
     assert len(found) == 40 and {r["count"] for r in found} == {10}
