@@ -31,7 +31,7 @@ ASSIGN_LENGTH = 12
 # A name (quoted or not, dotted or indexed), an assignment sign, and a quoted
 # literal, a bare value or another name. Covers code, JSON, YAML, INI, shell.
 PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]*)["'\]]{0,2}[ \t]*(?P<sign>:=|=>|=(?!=)|:(?!:|//))[ \t]*
+    r"""(?<![\w.-])[-.0-9]*+(?P<name>[A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?P<sign>:=|=>|=(?!=)|:(?!:|//))[ \t]*
         (?:(?P<quote>["'`])(?P<literal>(?:(?!(?P=quote))[^\\\n]|\\.)*)(?P=quote)|\$?\{?(?P<bare>[^\s"'`,;(){}\[\]]+))""",
     re.ASCII | re.VERBOSE,
 )
