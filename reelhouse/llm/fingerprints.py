@@ -19,8 +19,8 @@ WINDOW = 6
 # Words end at ASCII white space. In scripts without spaces (from Thai to Khmer,
 # and from CJK radicals to Hangul) each sign is a word.
 WORD_ENDS = r"[ \t-\r]+|(?<=[฀-໿က-႟ក-៿⺀-퟿])"
-# A kept hash and its place are one number while minima are sought: 31 bits of
-# hash, then 32 bits that fall with the place, so the rightmost of equals wins.
+# A mark is one number: 31 bits of hash, then 32 bits that fall with the place,
+# so that the least of several marks is the rightmost of the smallest hashes.
 LAST = 0xFFFFFFFF
 
 
@@ -43,9 +43,10 @@ def _windows(values: Column, size: int) -> Column:
 
 
 def winnow(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """The fingerprint of a text: an array of (position, hash) by position.
+    """The fingerprint of a text: an array of marks by position.
 
-    Positions count words from 0 and name the first word of a run. Case and the
+    A mark holds the ``hash_of`` a run and the ``position_of`` its first word,
+    counted from 0. Case and the
     kind of white space do not matter. A text of fewer than ``gram`` words has
     one run, all of it; null and empty texts have an empty fingerprint. Equal
     texts have equal fingerprints.
@@ -61,18 +62,31 @@ def winnow(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column
         hashed = F.transform(v, lambda w, i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(w, *[F.get(v, i + k) for k in range(1, gram)]), 33), 32) + (F.lit(LAST) - i))
         return first(hashed, gram - 1)
 
-    least = _let(_let(words, run), lambda h: first(_windows(h, window), window - 1))
-    return F.transform(F.array_distinct(least), lambda m: F.struct((F.lit(LAST) - m.bitwiseAND(F.lit(LAST))).cast("int").alias("position"), F.shiftright(m, 32).alias("hash")))
+    return F.array_distinct(_let(_let(words, run), lambda h: first(_windows(h, window), window - 1)))
+
+
+def hash_of(mark: Column) -> Column:
+    return F.shiftright(mark, 32)
+
+
+def position_of(mark: Column) -> Column:
+    return F.lit(LAST) - mark.bitwiseAND(F.lit(LAST))
+
+
+def hashes_of(fingerprint: Column | str) -> Column:
+    """The different hashes of a fingerprint, four bytes each: all that a
+    comparison needs, where fingerprints have to travel."""
+    fingerprint = F.col(fingerprint) if isinstance(fingerprint, str) else fingerprint
+    return F.array_distinct(F.transform(fingerprint, lambda m: hash_of(m).cast("int")))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """Hashes that two fingerprints share, of all that either has: 0 to 1. Two
-    empty fingerprints are alike (1); positions do not matter."""
-    a, b = (F.transform(F.col(c) if isinstance(c, str) else c, lambda m: m["hash"]) for c in (a, b))
+    """Of the hashes in either of two ``hashes_of`` fingerprints, the share that
+    both have: 0 to 1. Two empty fingerprints are alike (1)."""
     return _let(F.size(F.array_union(a, b)), lambda n: F.when(n == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / n))
 
 
 def as_text(fingerprint: Column | str) -> Column:
     """A fingerprint as text: 'position:hash', by position, parted by spaces."""
     fingerprint = F.col(fingerprint) if isinstance(fingerprint, str) else fingerprint
-    return F.array_join(F.transform(fingerprint, lambda m: F.concat_ws(":", m["position"].cast("string"), F.lower(F.hex(m["hash"])))), " ")
+    return F.array_join(F.transform(fingerprint, lambda m: F.concat_ws(":", position_of(m).cast("string"), F.lower(F.hex(hash_of(m))))), " ")

@@ -1,12 +1,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelhouse.llm.fingerprints import as_text, likeness, winnow
+from reelhouse.llm.fingerprints import as_text, hash_of, hashes_of, likeness, position_of, winnow
 
 
 def marks(spark, texts, **sizes):
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", winnow("text", **sizes).alias("m"))
+    rows = rows.select("i", F.transform("m", lambda m: F.struct(position_of(m), hash_of(m))).alias("m"))
     return [[tuple(m) for m in r.m] for r in sorted(rows.collect())]
 
 
@@ -39,14 +41,14 @@ def test_ten_shared_words_are_always_found(spark):
         shared = [f"s{draw.randrange(99)}" for _ in range(10)]
         a, b = ([f"{side}{draw.randrange(999)}" for _ in range(draw.randint(0, 40))] for side in "ab")
         pairs.append((k, " ".join([*a, *shared, *a[::-1]]), " ".join([*b[:7], *shared, *b[7:]])))
-    rows = spark.createDataFrame(pairs, "i int, a string, b string").select(likeness(winnow("a"), winnow("b")).alias("near"))
+    rows = spark.createDataFrame(pairs, "i int, a string, b string").select(likeness(hashes_of(winnow("a")), hashes_of(winnow("b"))).alias("near"))
     assert all(0 < r.near <= 1 for r in rows.collect())
 
 
 @pytest.mark.parametrize("a, b, near", [("", None, 1.0), ("", "x", 0.0), ("one two", "one  TWO", 1.0), ("one", "two", 0.0)])
 def test_likeness_of_small_texts(spark, a, b, near):
     rows = spark.createDataFrame([(a, b)], "a string, b string")
-    assert rows.select(likeness(winnow("a"), winnow("b"))).first()[0] == near
+    assert rows.select(likeness(hashes_of(winnow("a")), hashes_of(winnow("b")))).first()[0] == near
 
 
 def test_text_form_and_plan(spark):
