@@ -4,11 +4,11 @@
     python -m reelhouse load --files DIR [--raw-database NAME] [--database NAME] [--tz ZONE]
 
 ``build`` reads movies.parquet, ratings.parquet and tags.parquet (all-text raw
-tables) in DIR. ``load`` first appends the delivered movies.csv, ratings.csv
-and tags.csv in DIR, each a file or a folder of files with header lines, to the
-raw tables of the catalog, and builds from all that these hold. The five warehouse tables are written to NAME in the session
-catalog, replacing a previous run's tables; the row count of each is
-printed. Cluster settings (master, executors, warehouse and checkpoint
+tables) in DIR. ``load`` first adds the delivered CSV files in DIR to the raw
+tables of the catalog, each file once however often it runs, and builds from all
+that these hold; files or their folders are named after movies, ratings or tags.
+The five warehouse tables are written to NAME in the session catalog, replacing a
+previous run's tables; the row count of each is printed. Cluster settings (master, executors, warehouse and checkpoint
 folders) come from spark-submit or spark-defaults as usual; the adaptive
 execution and partition-size defaults of ``reelhouse.session`` fill in what
 those leave unset.
@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import argparse
 
-from reelhouse.plans.warehouse import DEFAULT_DATABASE, build_warehouse, land_raw
+from reelhouse.plans.deliveries import load_warehouse
+from reelhouse.plans.warehouse import DEFAULT_DATABASE, build_warehouse
 from reelhouse.session import build_session
 from reelhouse.sources.raw import read_raw
 
@@ -37,13 +38,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(f"reelhouse-{args.command}")
-    names = ("movies", "ratings", "tags")
     if args.command == "load":
-        land_raw(spark, {name: f"{args.files}/{name}.csv" for name in names}, args.raw_database)
-        raw = [spark.table(f"{args.raw_database}.{name}") for name in names]
+        result = load_warehouse(spark, args.files, args.raw_database, database=args.database, tz=args.tz).filter("layer = 'warehouse'")
     else:
-        raw = [read_raw(spark, args.tables, name) for name in names]
-    result = build_warehouse(spark, *raw, database=args.database, tz=args.tz)
+        raw = [read_raw(spark, args.tables, name) for name in ("movies", "ratings", "tags")]
+        result = build_warehouse(spark, *raw, database=args.database, tz=args.tz)
     for row in result.collect():
         print(f"{row['table_name']}\t{row['row_count']}")
 

@@ -201,6 +201,8 @@ def warehouse_build_job(spark: SparkSession, tables_dir: str, database: str = DE
 
 
 RAW_FILE_COLUMNS = {"movies": RAW_MOVIES.fieldNames(), "ratings": RAW_RATINGS.fieldNames(), "tags": RAW_TAGS.fieldNames()}
+# Tables whose values hold no line breaks: many tasks can share one file.
+SINGLE_LINE = ("ratings",)
 
 
 def land_raw(spark: SparkSession, files: dict[str, str], database: str) -> DataFrame:
@@ -216,7 +218,7 @@ def land_raw(spark: SparkSession, files: dict[str, str], database: str) -> DataF
     ensure_database(spark, database)
     rows = []
     for name in ("movies", "ratings", "tags"):
-        df = read_csv(spark, files[name], RAW_FILE_COLUMNS[name])
+        df = read_csv(spark, files[name], RAW_FILE_COLUMNS[name], multi_line=name not in SINGLE_LINE)
         landed = Observation()
         append_table(df.observe(landed, F.count(F.lit(1)).alias("n")), f"{database}.{name}")
         repeated = duplicate_keys(df, ["movieId", "userId"]).count() if name == "ratings" else None

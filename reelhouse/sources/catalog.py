@@ -36,6 +36,12 @@ def table_location(spark: SparkSession, table: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/" + parts[-1]
 
 
+def stored_location(spark: SparkSession, table: str) -> str:
+    """The folder that the catalog's ``table`` reads now."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}")
+    return described.filter("col_name = 'Location'").first()["data_type"].rstrip("/")
+
+
 def table_scan(spark: SparkSession, table: str, select_exprs: Sequence[str]) -> DataFrame:
     """Run a caller's select list against a catalog table.
 
@@ -65,9 +71,10 @@ def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] | None
     """Make ``df`` the content of ``table``.
 
     The rows go to a new folder, and the catalog's table is then pointed at
-    it. ``df`` may read ``table`` itself, readers of the former content finish
-    undisturbed, and a failed write changes nothing. Former folders stay until
-    an operator removes them.
+    it: in one step where an unpartitioned table keeps its columns, so that the
+    table is there at any moment. ``df`` may read ``table`` itself, readers of the
+    former content finish undisturbed, and a failed write changes nothing. Former
+    folders stay until an operator removes them.
     """
     spark = df.sparkSession
     folder = f"{table_location(spark, table)}-{uuid.uuid4().hex[:12]}"
@@ -75,6 +82,12 @@ def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+    if not partition_by and spark.catalog.tableExists(table):
+        columns = [(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(table)]
+        if columns == [(f.name, f.dataType.simpleString(), False) for f in df.schema]:
+            spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
     if partition_by:
         spark.sql(f"CREATE TABLE {quote_name(table)} USING parquet LOCATION '{folder}'")

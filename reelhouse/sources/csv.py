@@ -34,6 +34,11 @@ _READ_OPTIONS = {
 }
 
 
+def csv_header(spark: SparkSession, path: str, sep: str = ",", escape: str = '"') -> list[str]:
+    """The column names in a file's first line; only the start of it is read."""
+    return spark.read.options(**{**_READ_OPTIONS, "sep": sep, "escape": escape}).csv(path).columns
+
+
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],

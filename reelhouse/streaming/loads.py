@@ -27,12 +27,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def read_csv_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_csv_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int | None = None,
+                    multi_line: bool = True) -> DataFrame:
     """New CSV files of ``landing_dir`` as a stream of text rows.
 
     Every file must start with a header naming the schema's columns in order;
     a file whose header differs fails its micro-batch, so it is never loaded
-    and nothing after it is committed until it is replaced.
+    and nothing after it is committed until it is replaced. With ``multi_line``
+    values may hold line breaks, and one task reads a whole file.
     """
     reader = (
         spark.readStream.schema(schema)
@@ -40,7 +42,7 @@ def read_csv_stream(spark: SparkSession, landing_dir: str, schema: StructType, m
         .option("enforceSchema", "false")
         .option("nullValue", NULL_MARKER)
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
@@ -72,7 +74,7 @@ def _load(spark: SparkSession, facts: DataFrame, table: str, checkpoint_location
 def load_rating_files(spark: SparkSession, landing_dir: str, table: str, checkpoint_location: str,
                       tz: str = "UTC", max_files_per_trigger: int | None = None) -> DataFrame:
     """Append rating facts of rating files not yet loaded; return the fact table."""
-    stream = read_csv_stream(spark, landing_dir, RAW_RATINGS, max_files_per_trigger)
+    stream = read_csv_stream(spark, landing_dir, RAW_RATINGS, max_files_per_trigger, multi_line=False)
     return _load(spark, fact_ratings(stream, tz=tz), table, checkpoint_location)
 
 

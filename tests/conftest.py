@@ -39,6 +39,6 @@ def scratch_dir() -> str:
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for t in ("movies", "ratings", "rating_updates", "tags"):
+    for t in ("movies", "ratings", "rating_updates", "tags", "tag_updates", "rating_feed", "movie_updates"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
