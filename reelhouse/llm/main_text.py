@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,6 +30,8 @@ HIDDEN = frozenset("script style noscript template head title textarea select op
 # An element of these kinds keeps an open paragraph outside it open.
 SCOPES = frozenset("html body article section main div td th li blockquote figure aside nav header footer form table ul ol dl".split())
 TAGS = ("article", "main", "section", "p", "nav", "header", "footer", "aside", "form", "ul", "ol", "li", "table", "blockquote", "figure", "figcaption", "pre", "dl")
+_HEADINGS = {f"h{k}": "heading" for k in range(1, 7)}
+_KNOWN_TAGS = frozenset([*TAGS, "heading"])
 # Words in class, id and role attributes, by what they say about an element.
 HINTS = {
     "comment": "comment comments reply replies respond discussion disqus reader",
@@ -42,21 +45,29 @@ HINTS = {
     "body": "article content post entry story main text body",
 }
 _HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
-FEATURES = [*(f"tag {t}" for t in TAGS), *(f"hint {h}" for h in HINTS), "heading", "in article or main", "no sentence", "words", "long", "linked", "copyright", "deep", "first", "one"]
+FEATURES = [*(f"tag {t}" for t in TAGS), *(f"hint {h}" for h in HINTS), "heading", "in article or main", "no sentence", "words", "long", "linked", "copyright", "deep", "first", "one",
+            "in nothing that surrounds articles", "hinted apart", "beside the article", "inside and hinted apart"]
+# Elements and hints that stand around articles.
+AROUND = frozenset("nav header footer aside form".split())
+_APART = frozenset(HINTS) - {"body"}
 
 
 @dataclass
 class Block:
     text: str
-    tags: tuple[str, ...]
+    tags: frozenset[str]
     hints: frozenset[str]
+    depth: int
     linked: int
     labelled: bool
 
 
 @dataclass
 class _Element:
+    """An open element, with what it and those around it say about its text."""
+
     tag: str
+    tags: frozenset[str]
     hints: frozenset[str]
     hidden: bool
     labelled: bool
@@ -68,7 +79,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[_Element] = [_Element("", frozenset(), False, False)]
+        self.open: list[_Element] = [_Element("", frozenset(), frozenset(), False, False)]
+        self.tags: Counter[str] = Counter()  # of open elements
         self.blocks: list[Block] = []
         self.text: list[str] = []
         self.linked = 0
@@ -76,8 +88,8 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            tags = tuple(e.tag for e in self.open[1:])
-            self.blocks.append(Block(text, tags, self.open[-1].hints, self.linked, self.open[-1].labelled))
+            inner = self.open[-1]
+            self.blocks.append(Block(text, inner.tags, inner.hints, len(self.open) - 1, self.linked, inner.labelled))
         self.text, self.linked = [], 0
 
     def close(self) -> None:
@@ -87,12 +99,13 @@ class _Blocks(HTMLParser):
     def _leave(self, at: int) -> None:
         if any(e.tag not in INLINE for e in self.open[at:]):
             self.flush()
+        self.tags.subtract(e.tag for e in self.open[at:])
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag != "br":
             self.flush()
-            for k in range(len(self.open) - 1, 0, -1):
+            for k in range(len(self.open) - 1 if self.tags["p"] or tag == "li" else 0, 0, -1):
                 if self.open[k].tag in SCOPES:
                     if self.open[k].tag == tag == "li":
                         self._leave(k)
@@ -108,10 +121,13 @@ class _Blocks(HTMLParser):
         words = re.findall(r"[a-z]+", " ".join(re.sub(r"([a-z])([A-Z])", r"\1 \2", named.get(a) or "") for a in ("class", "id", "role")).lower())
         hints = above.hints | {_HINT_OF[w] for w in words if w in _HINT_OF}
         hidden = above.hidden or tag in HIDDEN or "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "").lower()
-        self.open.append(_Element(tag, hints, hidden, above.labelled or "data-main" in named))
+        known = _HEADINGS.get(tag, tag)
+        tags = above.tags | {known} if known in _KNOWN_TAGS and known not in above.tags else above.tags
+        self.open.append(_Element(tag, tags, hints, hidden, above.labelled or "data-main" in named))
+        self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1 if self.tags[tag] else 0, 0, -1):
             if self.open[k].tag == tag:
                 self._leave(k)
                 return
@@ -134,12 +150,19 @@ def blocks_of(html: str) -> list[Block]:
 def measures(blocks: Sequence[Block]) -> np.ndarray:
     """One row of FEATURES for each block."""
     out = np.zeros((len(blocks), len(FEATURES)))
+
+    def inside(b: Block) -> bool:
+        return not b.tags.isdisjoint(("article", "main")) or "body" in b.hints
+
+    told = any(map(inside, blocks))  # whether the page names its article at all
     for k, b in enumerate(blocks):
         words = b.text.count(" ") + 1
+        apart = not b.hints.isdisjoint(_APART)
         out[k] = [
-            *(t in b.tags for t in TAGS), *(h in b.hints for h in HINTS), any(re.fullmatch("h[1-6]", t) for t in b.tags), "article" in b.tags or "main" in b.tags,
+            *(t in b.tags for t in TAGS), *(h in b.hints for h in HINTS), "heading" in b.tags, "article" in b.tags or "main" in b.tags,
             not re.search(r"[.!?…。]", b.text), min(np.log1p(words) / 5, 1.5), words > 15, min(b.linked / len(b.text), 1), "©" in b.text or "(c)" in b.text.lower(),
-            min(len(b.tags) / 10, 2), k == 0, 1,
+            min(b.depth / 10, 2), k == 0, 1,
+            not apart and b.tags.isdisjoint(AROUND), apart, told and not inside(b), inside(b) and apart,
         ]
     return out
 
@@ -202,7 +225,7 @@ def fit_chains(chains: Sequence[tuple[np.ndarray, np.ndarray]], rounds: int = 10
     return ChainModel(theta[:-4].reshape(-1, 2), theta[-4:].reshape(2, 2))
 
 
-def labelled_pages(n: int = 300, seed: int = 1) -> Iterator[str]:
+def labelled_pages(n: int = 500, seed: int = 1) -> Iterator[str]:
     """Training pages in many layouts; elements with main text carry the
     attribute ``data-main``. Their words are invented; only the elements,
     attribute words and the shape of the text differ between kinds of blocks."""
@@ -221,28 +244,36 @@ def labelled_pages(n: int = 300, seed: int = 1) -> Iterator[str]:
     def links() -> str:
         return "<ul>" + "".join(f'<li><a href="/{k}">{words(1, 4)}</a></li>' for k in range(draw.randint(2, 8))) + "</ul>"
 
+    def table() -> str:
+        cells = [[draw.choice([words(1, 3), str(draw.randint(1, 999)), sentences(1, 1)]) for _ in range(3)] for _ in range(draw.randint(1, 5))]
+        return "<table>" + "".join("<tr>" + "".join(f"<td>{c}</td>" for c in row) + "</tr>" for row in cells) + "</table>"
+
     def wrap(hint: str, tag: str, inside: str) -> str:
         kind = draw.random()
         return f"<{tag}>{inside}</{tag}>" if kind < 0.4 else f"<{tag} {hinted(hint)}>{inside}</{tag}>" if kind < 0.6 else f"<div {hinted(hint)}>{inside}</div>"
 
     def loose(hint: str, low: int = 1, high: int = 3) -> str:
         inside = draw.choice([sentences(low, high), f"<p>{sentences(low, high)}</p>", f"<h3>{words(1, 4)}</h3><p>{sentences(low, high)}</p>", words(2, 8)])
-        return f"<{draw.choice(['div', 'section', 'div'])} {hinted(hint)}>{inside}</div>"
+        tag = draw.choice(["div", "section", "div"])
+        return f"<{tag} {hinted(hint)}>{inside}</{tag}>"
 
     for _ in range(n):
         inside = [f"<h1>{draw.choice([words(2, 10), sentences(1, 1)])}</h1>"] if draw.random() < 0.8 else []
         for _ in range(draw.randint(1, 12)):
             kind = draw.random()
             text = sentences(1, draw.choice([1, 3, 8]))
-            inside.append(f"<p>{text}</p>" if kind < 0.6 else f"<p><b>{text}<br>" if kind < 0.75 else f"<h2>{words(1, 6)}</h2>" if kind < 0.85
-                          else f"<ul><li>{text}</li><li>{words(2, 9)}</li></ul>" if kind < 0.92 else f"<blockquote>{text}</blockquote>")
+            inside.append(f"<p>{text}</p>" if kind < 0.55 else f"<p><b>{text}<br>" if kind < 0.65 else f"<h2>{words(1, 6)}</h2>" if kind < 0.75
+                          else f"<ul><li>{text}</li><li>{words(2, 9)}</li></ul>" if kind < 0.8 else f"<blockquote>{text}</blockquote>" if kind < 0.84
+                          else table() if kind < 0.9 else f"<pre>{words(1, 30)}</pre>" if kind < 0.95
+                          else f"<figure><img src=x><figcaption>{draw.choice([text, words(2, 8)])}</figcaption></figure>")
         kind = draw.random()
         extra = [loose(draw.choice(["advert", "share", "notice", "side"])) for _ in range(draw.choice([0, 0, 1, 2]))]
         parts = [part.replace(">", " data-main>", 1) for part in inside]
         for part in extra:
             parts.insert(draw.randint(0, len(parts)), part)
         body = "".join(parts)
-        article = f"<article>{body}</article>" if kind < 0.5 else f"<main>{body}</main>" if kind < 0.65 else f"<div {hinted('body')}>{body}</div>"
+        article = (f"<article>{body}</article>" if kind < 0.35 else f"<main>{body}</main>" if kind < 0.5 else f"<div {hinted('body')}>{body}</div>" if kind < 0.7
+                   else f"<div>{body}</div>" if kind < 0.8 else f'<div class="{words(1, 1)}"><div>{body}</div></div>' if kind < 0.85 else body)
         before = [wrap("menu", "nav", links()), wrap("top", "header", f"{words(1, 4)} <span>{sentences(1, 1)}</span>"), loose("notice"), loose("advert"), loose("menu")]
         comments = "".join(f"<{t}><b>{words(1, 2)}</b><p>{sentences(1, 4)}</p></{t}>" for t in [draw.choice(["div", "li", "article"])] * draw.randint(1, 5))
         after = [wrap("side", "aside", draw.choice([links(), f"<p>{sentences(1, 3)}</p>"])), f"<section {hinted('comment')}><h3>{words(1, 2)}</h3>{comments}</section>",
