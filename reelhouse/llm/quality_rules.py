@@ -21,16 +21,24 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 GOOD, ABSTAIN, BAD = 1, 0, -1
-# How often a vote is right before the corpus is seen. This belief counts as
-# much as the corpus does: a kind of bad text that a single rule knows gives no
-# agreement to learn from, and the rule keeps its say.
-TRUST = 0.95
+# The first guess at how often a vote is right. It lets two votes against a text
+# outweigh what is usual, but not one: what a rule says counts for more only if
+# others say so too.
+FIRST_GUESS = 0.75
+# What is believed of any rule before the corpus is seen, worth this many texts:
+# how often it votes bad, abstains and votes good, on good texts and on bad ones.
+WEAK_TEXTS = 5
+BELIEF = {True: {BAD: 0.05, ABSTAIN: 0.55, GOOD: 0.4}, False: {BAD: 0.4, ABSTAIN: 0.4, GOOD: 0.2}}
 
 # Rule: (measure, good below, bad above). Between the two it abstains. Rules
 # that know one kind of bad text say nothing about others: they never vote good.
+# Every kind is known to at least two rules, which look at it in different ways.
 RULES = {
     "symbols": ("n_symbols / greatest(word_chars, 1)", None, 0.05),
+    "marked_words": ("n_marked / greatest(n_words, 1)", None, 0.1),
+    "letters": ("1 - n_letters / greatest(word_chars, 1)", None, 0.1),
     "capitals": ("n_capitals / greatest(word_chars, 1)", None, 0.35),
+    "capital_words": ("n_capital_words / greatest(n_words, 1)", None, 0.2),
     "shouting": ("n_loud / greatest(n_words, 1)", None, 0.2),
     "repetition": ("n_repeat_words / greatest(n_words, 1)", None, 0.3),
     "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", None, 0.5),
@@ -45,7 +53,8 @@ def _count(signs: str) -> Column:
 
 def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Counts over every text: the id, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, n_lines, n_capitals, n_loud and n_stops.
+    n_dup_lines, n_repeat_words, n_lines, n_letters, n_capitals, n_loud, n_stops,
+    n_marked (words with a symbol) and n_capital_words (in capitals, two or more).
 
     Words are runs of anything but ASCII white space. n_dup_lines counts lines
     with a word that equal an earlier one; n_repeat_words the words in
@@ -56,9 +65,11 @@ def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         id_column,
         F.array_remove(F.split("text", r"[ \t-\r]+"), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]")).alias("lines"),
-        # All signs that are counted, in one pass; the counts read only these.
-        F.regexp_replace("text", rf"[^\p{{Lu}}{SYMBOLS}.!?]++", "").alias("signs"),
-    )
+        # What is neither a small letter nor white space; most counts read only this.
+        F.regexp_replace("text", r"[ \t-\r[\p{L}&&[^\p{Lu}]]]++", "").alias("signs"),
+        F.regexp_count("text", F.lit(rf"[{SYMBOLS}][^ \t-\r]*+")).alias("n_marked"),
+        F.regexp_count("text", F.lit(r"\p{Lu}{2,}+(?!\p{L})")).alias("n_capital_words"),
+    ).withColumn("capitals", F.regexp_replace("signs", r"[^\p{Lu}]++", ""))
     # Windows as (hash, place), sorted: equal windows are neighbours.
     windows = F.transform("words", lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("h"), i.alias("i")))
     rows = rows.withColumn("n_words", F.size("words")).withColumn(
@@ -69,8 +80,10 @@ def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     whole = {
         "n_words": F.col("n_words"), "word_chars": F.length(F.array_join("words", "")), "n_symbols": _count(SYMBOLS),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")), "n_repeat_words": F.aggregate(covered, F.lit(0), lambda a, b: a + b),
-        "n_lines": F.size("lines"), "n_capitals": F.length(F.translate("signs", SYMBOLS + ".!?", "")), "n_loud": _count("!"), "n_stops": _count(".!?"),
+        "n_lines": F.size("lines"), "n_capitals": F.length("capitals"), "n_loud": _count("!"), "n_stops": _count(".!?"),
+        "n_marked": F.col("n_marked"), "n_capital_words": F.col("n_capital_words"),
     }
+    whole["n_letters"] = whole["word_chars"] - F.length("signs") + whole["n_capitals"]
     return rows.select(id_column, *(c.cast("long").alias(name) for name, c in whole.items()))
 
 
@@ -78,37 +91,35 @@ def fit_votes(patterns: Mapping[tuple[int, ...], int], prior: float = 0.8, round
     """Expectation-maximisation over counts of vote combinations.
 
     Returns the log-odds of good before any vote, and what each vote of each
-    rule adds to them: how much likelier good texts are among those with this
-    vote than among all, by the current estimate. Abstentions add nothing.
-    ``prior`` is the share of good texts believed before any vote.
+    rule adds to them: how much more often it falls on good texts than on bad
+    ones. A rule that votes at random so adds nothing. Abstaining is a vote too:
+    where most bad texts are voted against, silence speaks for a text. ``prior``
+    is the share of good texts in the first guess.
     """
-    size = len(next(iter(patterns), ()))
-    share, right = prior, [{GOOD: prior, BAD: TRUST} for _ in range(size)]
+    size, total = len(next(iter(patterns), ())), sum(patterns.values())
 
     def logit(p: float) -> float:
         p = min(max(p, 1e-4), 1 - 1e-4)
         return math.log(p / (1 - p))
 
-    def adds() -> list[dict[int, float]]:
-        return [{GOOD: logit(r[GOOD]) - logit(share), ABSTAIN: 0.0, BAD: -logit(r[BAD]) - logit(share)} for r in right]
-
-    for _ in range(rounds):
-        votes, good_texts = adds(), 0.0
-        given = [{GOOD: 0, BAD: 0} for _ in range(size)]
-        correct = [{GOOD: 0.0, BAD: 0.0} for _ in range(size)]
+    base, adds = logit(prior), [{GOOD: 0.0, ABSTAIN: 0.0, BAD: -logit(FIRST_GUESS)} for _ in range(size)]
+    for _ in range(rounds if total else 0):
+        texts = {True: 0.0, False: 0.0}
+        votes = [{(y, v): 0.0 for y in texts for v in BELIEF[y]} for _ in range(size)]
         for pattern, n in patterns.items():
-            score = logit(prior) + sum(add[v] for add, v in zip(votes, pattern, strict=True))
+            score = base + sum(add[v] for add, v in zip(adds, pattern, strict=True))
             good = 1 / (1 + math.exp(-max(-30.0, min(30.0, score))))
-            good_texts += good * n
-            for k, v in enumerate(pattern):
-                if v != ABSTAIN:
-                    given[k][v] += n
-                    correct[k][v] += n * (good if v == GOOD else 1 - good)
-        share = good_texts / max(sum(patterns.values()), 1) or prior
-        for r, n, c in zip(right, given, correct, strict=True):
-            r[GOOD] = c[GOOD] / n[GOOD] if n[GOOD] else share
-            r[BAD] = (c[BAD] / n[BAD] + TRUST) / 2 if n[BAD] else TRUST
-    return logit(prior), adds()
+            for y, part in ((True, good * n), (False, (1 - good) * n)):
+                texts[y] += part
+                for k, v in enumerate(pattern):
+                    votes[k][y, v] += part
+        base = logit((texts[True] + WEAK_TEXTS * prior) / (total + WEAK_TEXTS))
+
+        def rate(k: int, y: bool, v: int, votes=votes, texts=texts) -> float:
+            return (votes[k][y, v] + WEAK_TEXTS * BELIEF[y][v]) / (texts[y] + WEAK_TEXTS)
+
+        adds = [{v: math.log(rate(k, True, v) / rate(k, False, v)) for v in BELIEF[True]} for k in range(size)]
+    return base, adds
 
 
 def filter_by_votes(docs: DataFrame, rules: Mapping[str, tuple[str, float | None, float]] = RULES, least: float = 0.5, id_column: str = "doc_id",

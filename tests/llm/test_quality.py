@@ -2,10 +2,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reelhouse.llm.quality_model import classify_quality, keep_good
-from reelhouse.llm.quality_rules import ABSTAIN, BAD, GOOD, filter_by_votes, fit_votes, text_measures
+from reelhouse.llm.quality_rules import ABSTAIN, BAD, GOOD, RULES, filter_by_votes, fit_votes, text_measures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -60,9 +61,41 @@ def test_rules_without_labels_find_bad_texts(corpus):
     assert sum(kept[k] != bool(q) for k, _, q in rows) <= 0.02 * len(rows)
 
 
-def test_one_precise_rule_outweighs_the_others():
-    base, adds = fit_votes({(ABSTAIN, ABSTAIN, GOOD): 9000, (BAD, ABSTAIN, GOOD): 900, (ABSTAIN, BAD, GOOD): 5})
-    assert base + adds[2][GOOD] > 0 > base + adds[2][GOOD] + max(adds[0][BAD], adds[1][BAD])
+def test_kinds_known_to_two_rules_are_found():
+    """Made-up votes: rules 0 and 1 know one kind of bad text, 2 and 3 another."""
+    counts = {(0, 0, 0, 0, GOOD): 9000, (BAD, BAD, 0, 0, GOOD): 700, (BAD, 0, 0, 0, GOOD): 40, (0, 0, BAD, BAD, GOOD): 90, (0, 0, 0, BAD, GOOD): 9}
+    base, adds = fit_votes(counts)
+    good = [base + sum(add[v] for add, v in zip(adds, pattern, strict=True)) > 0 for pattern in counts]
+    assert good[0] and not good[1] and not good[3]
+
+
+def test_a_rule_that_votes_at_random_is_outvoted(corpus):
+    """One more rule is against every tenth text, whatever it holds."""
+    rows, docs, _ = corpus
+    rules = RULES | {"random": ("doc_id % 10", None, 8.5)}
+    found = {r.doc_id: r for r in filter_by_votes(docs, rules).collect() if r.doc_id is not None and not r.base_failed}
+    assert all(found[k].kept for k, _, q in rows if q and k % 10 == 9)
+    assert sum(found[k].kept != bool(q) for k, _, q in rows if k in found) <= 0.02 * len(rows)
+    # Kept is not the same as without any vote against.
+    assert any(r.kept and r.vote_random == BAD for r in found.values())
+
+
+def test_probabilities_equal_a_plain_version(corpus):
+    """Expectation-maximisation over single texts, not counts of votes."""
+    _, docs, _ = corpus
+    found = [r for r in filter_by_votes(docs).collect() if not r.base_failed]
+    votes = np.array([[r[f"vote_{name}"] for name in RULES] for r in found])
+    cast = [votes == v for v in (BAD, ABSTAIN, GOOD)]
+    prior, worth, score = 0.8, 5, np.log(0.8 / 0.2) - cast[0].sum(axis=1) * np.log(3)
+    for _ in range(50):
+        good = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+        n = np.array([good.sum(), (1 - good).sum()])
+        share = (n[0] + worth * prior) / (len(votes) + worth)
+        score = np.log(share / (1 - share))
+        for found_votes, beliefs in zip(cast, ((0.05, 0.4), (0.55, 0.4), (0.4, 0.2)), strict=True):
+            rates = [(weight @ found_votes + worth * belief) / (m + worth) for weight, m, belief in zip((good, 1 - good), n, beliefs, strict=True)]
+            score = score + found_votes @ np.log(rates[0] / rates[1])
+    assert np.allclose([r.probability for r in found], 1 / (1 + np.exp(-score)), atol=1e-6)
 
 
 def test_classifier_on_documents_it_has_not_seen(corpus):
