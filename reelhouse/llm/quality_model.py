@@ -23,6 +23,7 @@ from reelhouse.llm.arrays import mix, slices, words_of
 SAMPLE = 20_000
 KNOTS = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98)
 ACCEPT = 0.3
+PRIOR_STEPS = 1000
 
 _MARKS = {"symbol": "#*$%&<>{}[]\\^~=_@+", "bar": "|", "loud": "!?", "stop": ".,;:", "digit": "0123456789"}
 _TABLES = {name: np.isin(np.arange(256), list(signs.encode())) for name, signs in _MARKS.items()}
@@ -73,16 +74,17 @@ def features(texts: pa.Array) -> np.ndarray:
 
 
 def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good texts among the unlabelled, from scores of texts not
-    trained on: at any threshold the unlabelled texts above it are at least
-    that share times the good ones above it. The least such ratio counts,
-    allowing for the error of small tops."""
-    if not len(good) or not len(unlabelled):
+    """The share of good texts among the unlabelled, from scores of good texts
+    not trained on and counts of unlabelled scores in equal steps from 0 to 1: at
+    any threshold the unlabelled texts above it are at least that share times the
+    good ones above it. The least such ratio counts, allowing for the error of
+    small tops."""
+    n = unlabelled.sum()
+    if not len(good) or not n:
         return 0.5
-    at = np.sort(good)[:: max(1, len(good) // 200)]
-    above_good = 1 - np.searchsorted(np.sort(good), at) / len(good)
-    above = 1 - np.searchsorted(np.sort(unlabelled), at) / len(unlabelled)
-    slack = np.sqrt(np.log(40) / 2) * (len(good) ** -0.5 + len(unlabelled) ** -0.5)
+    steps = np.histogram(good, bins=len(unlabelled), range=(0, 1))[0]
+    above_good, above = (np.cumsum(counts[::-1])[::-1] / counts.sum() for counts in (steps, unlabelled))
+    slack = np.sqrt(np.log(40) / 2) * (len(good) ** -0.5 + n**-0.5)
     best = np.argmin((above + slack) / np.maximum(above_good, 1e-9))
     return float(np.clip(above[best] / above_good[best], 0.05, 0.98))
 
@@ -99,7 +101,7 @@ class QualityModel:
 
     def _basis(self, rows: np.ndarray) -> np.ndarray:
         x = np.clip((rows - self.centre) / self.spread, -8, 8)
-        hinges = np.maximum(x[:, :, None] - self.knots[None], 0).reshape(len(x), -1)
+        hinges = np.maximum(x[:, :, None] - self.knots[None], 0).reshape(len(x), self.knots.size)
         return np.concatenate([np.ones((len(x), 1)), x, hinges], axis=1, dtype=np.float32)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
@@ -130,25 +132,17 @@ def _descend(model: QualityModel, good: np.ndarray, unlabelled: np.ndarray, prio
     model.weights = w
 
 
-def fit_quality(good: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, steps: int = 400) -> QualityModel:
-    """Fit on measures of good and of unlabelled texts. The prior is estimated
-    unless given. Without good texts every score is 0.5."""
+def fit_quality(good: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 400) -> QualityModel:
+    """Fit on measures of good and of unlabelled texts. ``prior`` is the share of
+    good texts among the unlabelled; without one the model only learns to tell the
+    two apart. Without good texts every score is 0.5."""
     every = np.concatenate([good, unlabelled])
     width = every.shape[1]
     if not len(good) or not len(unlabelled):
         return QualityModel(np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1 + 2 * width), 0.5)
     centre, spread = every.mean(axis=0), every.std(axis=0) + 1e-6
     knots = np.quantile((every - centre) / spread, KNOTS, axis=0).T
-
-    def blank() -> QualityModel:
-        return QualityModel(centre, spread, knots, np.zeros(1 + width * (1 + len(KNOTS))), 0.5)
-
-    if prior is None:
-        apart = blank()
-        _descend(apart, good[::2], unlabelled[::2], None, steps // 2)
-        prior = estimate_prior(apart.scores(good[1::2]), apart.scores(unlabelled[1::2]))
-    model = blank()
-    model.prior = prior
+    model = QualityModel(centre, spread, knots, np.zeros(1 + width * (1 + len(KNOTS))), prior or 0.5)
     _descend(model, good, unlabelled, prior, steps)
     return model
 
@@ -161,8 +155,9 @@ def held_out(id_column: str) -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_column: str = "doc_id", text_column: str = "text") -> QualityModel:
     """Fit on at most ``sample`` documents labelled good (quality 1) and as
     many of all documents, both chosen by a hash of their id, none held out.
-    Only labels of good documents are used. Spark's driver receives the
-    samples' measures, 14 numbers a document."""
+    Only labels of good documents are used. The share of good texts is estimated
+    from the scores of all documents that are not held out. Spark's driver receives
+    the samples' measures, 14 numbers a document, and PRIOR_STEPS counts."""
     key = F.col(id_column)
 
     def some(ids: DataFrame) -> DataFrame:
@@ -189,7 +184,20 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     good, only = (found[c].to_numpy().astype(bool) for c in ("_good", "_only_good"))
     # A fixed order whatever order the rows came in, not that of any measure.
     order = np.argsort(mix(values.view(np.uint64).sum(axis=1)), kind="stable")
-    return fit_quality(values[order][good[order]], values[order][~only[order]])
+    trusted, unlabelled = values[order][good[order]], values[order][~only[order]]
+    first = fit_quality(trusted[::2], unlabelled[::2], None, steps=200)
+    counts = count_scores(docs.filter(~held_out(id_column)), first, text_column)
+    return fit_quality(trusted, unlabelled, estimate_prior(first.scores(trusted[1::2]), counts))
+
+
+def count_scores(docs: DataFrame, model: QualityModel, text_column: str = "text") -> np.ndarray:
+    """How many documents score in each of PRIOR_STEPS equal steps from 0 to 1."""
+    scored = score_quality(docs.select(F.col(text_column).cast("string").alias("text")), model)
+    found = scored.groupBy(F.least(F.floor(F.col("score") * PRIOR_STEPS), F.lit(PRIOR_STEPS - 1)).alias("step")).count().collect()
+    out = np.zeros(PRIOR_STEPS, dtype=np.int64)
+    for row in found:
+        out[row["step"]] = row["count"]
+    return out
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
@@ -219,7 +227,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT,
 def keep_good(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that score at least ``accept``, as they are."""
     model = train_quality_model(docs, labels, id_column=id_column, text_column=text_column)
-    return score_quality(docs, model, text_column, "_score").filter(F.col("_score") >= accept).drop("_score")
+    score = "_score"
+    while score in docs.columns:
+        score += "_"
+    return score_quality(docs, model, text_column, score).filter(F.col(score) >= accept).drop(score)
 
 
 def quality_scores_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelhouse.llm.quality_model import classify_quality, keep_good
+from reelhouse.llm.quality_model import classify_quality, count_scores, keep_good, train_quality_model
 from reelhouse.llm.quality_rules import ABSTAIN, BAD, GOOD, RULES, filter_by_votes, fit_votes, text_measures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -107,6 +107,18 @@ def test_classifier_on_documents_it_has_not_seen(corpus):
     assert all(0 <= r.score <= 1 for r in scored.values())
 
 
+def test_all_documents_count_for_the_prior(corpus):
+    _, docs, labels = corpus
+    model = train_quality_model(docs, labels, sample=300)
+    assert count_scores(docs, model).sum() == docs.count()
+    assert 0.6 < model.prior < 0.8  # seven of ten texts are good
+
+
+def test_columns_named_like_a_score_stay(corpus):
+    _, docs, labels = corpus
+    assert keep_good(docs.withColumnsRenamed({"score": "_score"}), labels).columns == ["doc_id", "text", "_score"]
+
+
 def test_keeping_good_rows_keeps_their_columns(corpus):
     rows, docs, labels = corpus
     kept = keep_good(docs, labels)
