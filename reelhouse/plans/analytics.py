@@ -224,13 +224,13 @@ def user_cohort_retention(ratings: DataFrame) -> DataFrame:
     which bounds every user to one row per month."""
     v = _with_utc_parts(valid_ratings(ratings))
     user_month = v.select("userId", (F.year("_t") * 12 + F.month("_t") - 1).alias("m")).distinct()
-    firsts = user_month.groupBy("userId").agg(F.min("m").alias("cohort"))
-    active = user_month.join(firsts, "userId")
-    sizes = firsts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = user_month.withColumn("cohort", F.min("m").over(Window.partitionBy("userId")))
     grid = active.groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_users")
     )
-    return grid.join(sizes, "cohort").select(
+    # All users of a cohort are active in its own month, the first of its rows.
+    size = F.first("active_users").over(Window.partitionBy("cohort").orderBy("months_since"))
+    return grid.withColumn("cohort_size", size).select(
         F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
         (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
         F.col("months_since").cast("int").alias("months_since"),

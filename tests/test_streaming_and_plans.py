@@ -115,6 +115,11 @@ def test_dimension_and_facts_need_no_shuffle_or_python(spark, data_dir):
         assert "Exchange" not in text and "Python" not in text
 
 
+def test_retention_reads_the_ratings_once(spark, data_dir):
+    text = analytics.user_cohort_retention_job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Relation [") == 1 and "Join" not in text
+
+
 def test_summary_has_one_shuffle_with_partial_aggregation_and_pruned_scan(spark, data_dir):
     from reelhouse.sources.raw import read_raw
 
