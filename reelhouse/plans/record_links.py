@@ -39,20 +39,21 @@ def match_probabilities(pairs: np.ndarray, rounds: int = 200) -> np.ndarray:
 
     Expectation-maximisation without labels: how often films and chance pairs
     show each level follows from the probabilities, and those from that. Pairs
-    alike in both, the last cell, are taken as the same film, which tells the two
+    alike in both, the last cell, are taken as the same film, and those with few
+    title words in common, the first row, as different ones: that tells the two
     kinds apart.
     """
     levels = np.add.outer(*(np.linspace(0, 0.5, n) for n in pairs.shape))
     found = levels**4
     for _ in range(rounds):
-        found[-1, -1] = 1
+        found[-1, -1], found[0] = 1, 0
         kinds = []
         for part in (pairs * found, pairs * (1 - found)):
             # No level is impossible, only rare where no pair shows it.
             title, genres = part.sum(axis=1) + RARE_LEVEL, part.sum(axis=0) + RARE_LEVEL
             kinds.append((part.sum() + RARE_LEVEL) * np.outer(title / title.sum(), genres / genres.sum()))
         found = kinds[0] / (kinds[0] + kinds[1])
-    found[-1, -1] = 1
+    found[-1, -1], found[0] = 1, 0
     return found
 
 
