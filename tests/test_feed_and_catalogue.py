@@ -175,6 +175,13 @@ def test_erased_users_leave_no_trace(spark):
         assert same_rows(spark.table(f"{raw}.ratings").collect(), kept_ratings) and same_rows(spark.table(f"{raw}.tags").collect(), kept_tags)
 
 
+def test_entries_of_tags_do_not_pass_through_one_machine(spark):
+    tags = spark.createDataFrame([("long " * 60,), ("long " * 59 + "lonk",)], "tag string")
+    found = tag_variants.tag_spelling_variants(tags)
+    assert found.count() == 1
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_resends_are_dropped_across_restarts(spark, scratch_dir):
     draw = random.Random(9)
     events = [(1, 2, 4.0, 5), (1, 2, 4.5, 5), (None, 2, None, 2**53 + 1), (None, None, None, None), (7, 1, 0.1, 9)]
