@@ -21,6 +21,9 @@ FEED_COLUMNS = ("arrival", "delivery", "userId", "movieId", "rating", "ts")
 FEED_SCHEMA = "arrival bigint, delivery bigint, userId bigint, movieId bigint, rating double, ts bigint"
 EVENT = "userId bigint, movieId bigint, rating double, ts bigint"
 KEPT_DELIVERIES = 4
+# Events are compared in groups by hash, as a call for each event costs far more
+# than the comparison. The groups stand in the checkpoint: keep their number.
+GROUPS = 1024
 # Deliveries stand in for event time: one lasts a second.
 DELIVERY_MS = 1000
 
@@ -34,22 +37,33 @@ def without_resends(feed: DataFrame, kept: int = KEPT_DELIVERIES) -> DataFrame:
     out, as what it would be compared with may be forgotten.
     """
 
-    def pass_on(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def pass_on(_key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        found = pd.concat(list(rows)).sort_values("arrival")
-        last = found["delivery"].shift(fill_value=state.get[0] if state.exists else -kept - 1 + int(found["delivery"].min()))
-        state.update((int(found["delivery"].max()),))
-        state.setTimeoutTimestamp((int(found["delivery"].max()) + kept + 1) * DELIVERY_MS)
-        passed = found[found["delivery"] - last > kept]
-        yield pd.DataFrame({"arrival": passed["arrival"], "delivery": passed["delivery"], "event": key[0]})
+        events, deliveries = state.get if state.exists else ([], [])
+        known = pd.DataFrame({"event": events, "delivery": deliveries}).astype({"delivery": "int64"})
+        found = pd.concat([known, pd.concat(list(rows)).sort_values("arrival")], ignore_index=True)
+        newest, never = int(found["delivery"].max()), int(found["delivery"].min()) - kept - 1
+        last = found.groupby("event", sort=False)["delivery"].shift(fill_value=never)
+        passed = found[(found["delivery"] - last > kept) & (found.index >= len(known))]
+        recent = found[len(known):].groupby("event")["delivery"].max()
+        recent = pd.concat([known.set_index("event")["delivery"].drop(recent.index, errors="ignore"), recent])
+        recent = recent[recent >= newest - kept]
+        state.update((recent.index.tolist(), recent.tolist()))
+        state.setTimeoutTimestamp((newest + kept + 1) * DELIVERY_MS)
+        yield pd.DataFrame({"arrival": passed["arrival"].astype("int64"), "delivery": passed["delivery"], "event": passed["event"]})
 
     # The values travel as one text, which keeps nulls and whole numbers apart.
     event = F.to_json(F.struct("userId", "movieId", "rating", "ts"))
     timed = feed.select("arrival", "delivery", event.alias("event"), F.timestamp_seconds("delivery").alias("came"))
-    passed = timed.withWatermark("came", f"{kept + 1} seconds").groupBy("event").applyInPandasWithState(
-        pass_on, "arrival bigint, delivery bigint, event string", "last bigint", "append", GroupStateTimeout.EventTimeTimeout)
+    grouped = (
+        timed.withColumn("group", F.pmod(F.xxhash64("event"), F.lit(GROUPS)))
+        .withWatermark("came", f"{kept + 1} seconds").groupBy("group")
+    )
+    passed = grouped.applyInPandasWithState(
+        pass_on, "arrival bigint, delivery bigint, event string", "events array<string>, deliveries array<bigint>", "append",
+        GroupStateTimeout.EventTimeTimeout)
     return passed.select("arrival", "delivery", F.from_json("event", EVENT).alias("e")).select("arrival", "delivery", "e.*")
 
 

@@ -20,7 +20,7 @@ from reelhouse.plans.erasure import erase_users
 from reelhouse.plans.warehouse import build_warehouse
 from reelhouse.schemas import RAW_MOVIES, RAW_RATINGS, RAW_TAGS
 from reelhouse.sources.catalog import ensure_database, replace_table
-from reelhouse.streaming.resends import FEED_SCHEMA, pass_new_events
+from reelhouse.streaming.resends import FEED_SCHEMA, GROUPS, pass_new_events, without_resends
 
 FOLDERS = ["sf0.001", "odd"]
 JOBS = {
@@ -198,3 +198,12 @@ def test_resends_are_dropped_across_restarts(spark, scratch_dir):
         for _ in range(1 + part % 2):
             found = pass_new_events(spark, f"{scratch_dir}/in/*/*.parquet", f"feed_{os.path.basename(scratch_dir)[-6:]}.passed", f"{scratch_dir}/checkpoint")
     assert same_rows(found.collect(), expected)
+
+
+def test_resends_are_remembered_in_groups_not_one_by_one(spark, scratch_dir):
+    events = spark.range(5 * GROUPS).selectExpr("id arrival", "1L delivery", "id userId", "2L movieId", "4.0D rating", "5L ts")
+    events.write.parquet(f"{scratch_dir}/in")
+    stream = without_resends(spark.readStream.schema(FEED_SCHEMA).parquet(f"{scratch_dir}/in"))
+    query = stream.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= GROUPS
