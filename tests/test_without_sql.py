@@ -378,3 +378,12 @@ def test_every_user_gets_recommendations(spark):
     ratings = spark.createDataFrame(rows, "userId string, movieId string, rating string, timestamp string")
     found = models.top_n_recommendations(ratings).groupBy("userId").count().collect()
     assert len(found) == 40 and {r["count"] for r in found} == {10}
+
+
+def test_movies_that_share_a_common_tag_are_not_written_out_in_pairs(spark):
+    rows = [("1", str(m), t, "1") for m in range(300) for t in ("everywhere", f"t{m % 7}") if m or t != "everywhere"]
+    df = spark.createDataFrame(rows, "userId string, movieId string, tag string, timestamp string")
+    found = tags.similar_movies_by_tags(df, n=3, block_movies=100)
+    assert found.count() == 900
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
