@@ -3,10 +3,12 @@ sinks, on small rows built here."""
 
 import os
 import uuid
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.operators.pairs import pair_sums
 from reelhouse.operators.relational import collect_sorted, duplicate_keys, preview, sorted_key_counts
 from reelhouse.operators.schema import MissingColumnError, bind_schema, drop_header_rows, project_columns
 from reelhouse.plans.maintenance import latest_ratings, merge_summaries
@@ -196,3 +198,19 @@ def test_land_raw_counts_and_reruns_append(spark, scratch_dir):
     land_raw(spark, files, db)
     assert spark.table(f"{db}.ratings").count() == 10
     assert spark.table(f"{db}.tags").collect()[0]["tag"] == "épique"
+
+
+def test_pair_sums_equal_all_pairs_in_one_group_or_many(spark):
+    held = {o: {i: (o * i) % 10 / 2 + 0.5 for i in range(1, 9) if (o * 7 + i * i) % 5 < 3} for o in range(40)}
+    sums = defaultdict(lambda: [0, 0.0, 0.0, 0.0])
+    for items in held.values():
+        for a in items:
+            for b in items:
+                if a < b:
+                    x, y = items[a], items[b]
+                    sums[a, b] = [s + v for s, v in zip(sums[a, b], (1, x * y, x * x, y * y), strict=True)]
+    df = spark.createDataFrame([(o, i, v) for o, items in held.items() for i, v in items.items()], "owner int, item int, value double")
+    expected = sorted((*k, *v) for k, v in sums.items() if v[0] >= 9)
+    for group_owners in (50_000, 4):
+        found = pair_sums(df, 9, group_owners)
+        assert sorted(tuple(r) for r in found.collect()) == expected
