@@ -1,15 +1,20 @@
 """Tables kept current while deliveries stream in.
 
-Aggregates run as stateful streaming aggregations whose state lives in the
-checkpoint folder, so a restart resumes where it stopped. Whole-result
-tables (summary, daily counts, tag index) are rewritten from the complete
-aggregate after each micro-batch, which makes a replayed batch harmless.
+Aggregates with few keys (summary, tag index) run as stateful streaming
+aggregations whose state lives in the checkpoint folder, so a restart resumes
+where it stopped. Their tables are rewritten from the complete aggregate after
+each micro-batch, which makes a replayed batch harmless. Results with nearly as
+many keys as rows (daily counts, replay counts, sessions) would keep all of them
+in the executors' memory; there the stream only stores the new rows, exactly
+once, and each run rebuilds the table from all stored rows.
 The hourly counts use an event-time watermark and append each hour window
 once it closes; events later than the watermark are dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,6 +62,23 @@ def _maintain(spark: SparkSession, result: DataFrame, table: str, checkpoint_loc
     return spark.table(table)
 
 
+def _maintain_from_rows(spark: SparkSession, landing_dir: str, table: str, checkpoint_location: str,
+                        result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the rating rows that arrived since the last run beside the
+    checkpoint, then make ``result`` of all rows so far the table. A run that
+    stopped anywhere is completed by the next."""
+    if "." in table:
+        ensure_database(spark, table.split(".")[0])
+    rows = f"{checkpoint_location.rstrip('/')}/rows"
+    query = (
+        read_parquet_stream(spark, landing_dir, RAW_RATINGS).writeStream.format("parquet").option("path", rows)
+        .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    replace_table(result(spark.read.schema(RAW_RATINGS).parquet(rows)), table)
+    return spark.table(table)
+
+
 def maintain_rating_summary(spark: SparkSession, landing_dir: str, table: str, checkpoint_location: str) -> DataFrame:
     """Keep the per-movie rating summary of all streamed rating rows current."""
     stream = read_parquet_stream(spark, landing_dir, RAW_RATINGS)
@@ -78,9 +100,8 @@ def daily_movie_counts(ratings: DataFrame) -> DataFrame:
 
 def maintain_daily_movie_counts(spark: SparkSession, landing_dir: str, table: str, checkpoint_location: str) -> DataFrame:
     """Keep per-movie daily rating counts of the stream current, late events
-    included (no watermark: a day's count stays open)."""
-    stream = read_parquet_stream(spark, landing_dir, RAW_RATINGS)
-    return _maintain(spark, daily_movie_counts(stream), table, checkpoint_location)
+    included (a day's count stays open)."""
+    return _maintain(spark, daily_movie_counts(read_parquet_stream(spark, landing_dir, RAW_RATINGS)), table, checkpoint_location)
 
 
 def maintain_tag_index(spark: SparkSession, landing_dir: str, movies: DataFrame, table: str,
@@ -102,19 +123,16 @@ def maintain_replay_counts(spark: SparkSession, landing_dir: str, table: str, ch
     """Keep the distinct raw rating rows of all streamed deliveries with
     their number of copies; equal to the batch de-duplication of the same
     rows."""
-    stream = read_parquet_stream(spark, landing_dir, RAW_RATINGS)
-    return _maintain(spark, dedupe_rating_replays(stream), table, checkpoint_location)
+    return _maintain(spark, dedupe_rating_replays(read_parquet_stream(spark, landing_dir, RAW_RATINGS)), table, checkpoint_location)
 
 
 def maintain_rating_sessions(spark: SparkSession, landing_dir: str, table: str, checkpoint_location: str,
                              gap_seconds: int = 1800) -> DataFrame:
-    """Keep each user's rating sessions current: the state holds rows per
-    (user, second) of every streamed row, and each batch rebuilds the
-    sessions from it, so late rows land in the right session."""
-    stream = read_parquet_stream(spark, landing_dir, RAW_RATINGS)
-    return _maintain(
-        spark, rating_seconds(stream), table, checkpoint_location,
-        finish=lambda b: sessions_from_seconds(b, gap_seconds),
+    """Keep each user's rating sessions current: each run rebuilds them from
+    every streamed row, so late rows land in the right session."""
+    return _maintain_from_rows(
+        spark, landing_dir, table, checkpoint_location,
+        lambda rows: sessions_from_seconds(rating_seconds(rows), gap_seconds),
     )
 
 

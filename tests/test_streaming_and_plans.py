@@ -204,3 +204,17 @@ def test_replay_counts_and_sessions_read_as_a_stream_match_batch(spark, scratch_
     assert sorted(sessions.collect(), key=str) == sorted(want, key=str)
     got = {(r["userId"], r["session_start"]): (r["session_end"], r["ratings"]) for r in want}
     assert got == {(1, 1000): (4000, 5), (2, 10): (10, 1)}
+
+
+def test_results_with_a_key_for_nearly_every_row_keep_no_state(spark, scratch_dir):
+    landing, table = os.path.join(scratch_dir, "landing"), f"reel_test.sessions_{uuid.uuid4().hex[:8]}"
+    pattern, cp = os.path.join(landing, "*", "*.parquet"), os.path.join(scratch_dir, "cp")
+    _ratings(spark, [("1", "1", "4", "1000"), ("1", "2", "4", "4000")]).write.parquet(os.path.join(landing, "1"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS reel_test")
+    assert live.maintain_rating_sessions(spark, pattern, table, cp).count() == 2
+    # A late row joins the two sessions, and a run without new rows changes nothing.
+    _ratings(spark, [("1", "3", "5", "2500")]).write.parquet(os.path.join(landing, "2"))
+    for _ in range(2):
+        found = live.maintain_rating_sessions(spark, pattern, table, cp)
+        assert [tuple(r) for r in found.select("userId", "session_start", "session_end", "ratings").collect()] == [(1, 1000, 4000, 3)]
+    assert not os.path.exists(os.path.join(cp, "state"))
