@@ -101,7 +101,7 @@ def daily_movie_counts(ratings: DataFrame) -> DataFrame:
 def maintain_daily_movie_counts(spark: SparkSession, landing_dir: str, table: str, checkpoint_location: str) -> DataFrame:
     """Keep per-movie daily rating counts of the stream current, late events
     included (a day's count stays open)."""
-    return _maintain(spark, daily_movie_counts(read_parquet_stream(spark, landing_dir, RAW_RATINGS)), table, checkpoint_location)
+    return _maintain_from_rows(spark, landing_dir, table, checkpoint_location, daily_movie_counts)
 
 
 def maintain_tag_index(spark: SparkSession, landing_dir: str, movies: DataFrame, table: str,
@@ -123,7 +123,7 @@ def maintain_replay_counts(spark: SparkSession, landing_dir: str, table: str, ch
     """Keep the distinct raw rating rows of all streamed deliveries with
     their number of copies; equal to the batch de-duplication of the same
     rows."""
-    return _maintain(spark, dedupe_rating_replays(read_parquet_stream(spark, landing_dir, RAW_RATINGS)), table, checkpoint_location)
+    return _maintain_from_rows(spark, landing_dir, table, checkpoint_location, dedupe_rating_replays)
 
 
 def maintain_rating_sessions(spark: SparkSession, landing_dir: str, table: str, checkpoint_location: str,
