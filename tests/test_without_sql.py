@@ -357,7 +357,10 @@ def test_kmeans_separates_made_up_groups(spark):
     ratings = spark.createDataFrame(
         [(str(u), str(m), "5.0" if m % 2 else "1.0", "1500000000") for m in range(1, 41) for u in range(3)], RATINGS
     )
-    got = {r["movieId"]: r["cluster"] for r in models.genre_kmeans_clusters(movies, ratings, k=2).collect()}
+    found = models.genre_kmeans_clusters(movies, ratings, k=2)
+    # Reading the clusters does not join and average the ratings once more.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["movieId"]: r["cluster"] for r in found.collect()}
     odd = {got[m] for m in got if m % 2}
     even = {got[m] for m in got if m % 2 == 0}
     assert len(odd) == 1 and len(even) == 1 and odd != even
