@@ -2,11 +2,13 @@
 
 Sketches are mergeable aggregate buffers: each task builds its own sketch
 per group and only sketches cross the shuffle, so a hot movie or month costs
-one fixed-size buffer per task, never its raw rows.
+one bounded buffer per task, never its raw rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from reelhouse.sources.raw import read_raw
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per movie, an HyperLogLog++ estimate of its distinct raters with
-    relative standard deviation ``rsd``."""
-    return valid_ratings(ratings).groupBy("movieId").agg(
-        F.approx_count_distinct("userId", rsd).alias("approx_users")
-    )
+    """Per movie, a HyperLogLog sketch estimate of its distinct raters with a
+    relative standard deviation of at most ``rsd``. A sketch is as small as its
+    movie until it fills, so a task can meet millions of movies; small movies are
+    counted exactly."""
+    lg_k = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
+    sketches = valid_ratings(ratings).groupBy("movieId").agg(F.hll_sketch_agg("userId", lg_k).alias("_sk"))
+    return sketches.select("movieId", F.hll_sketch_estimate("_sk").cast("bigint").alias("approx_users"))
 
 
 def approx_monthly_active_users(*deliveries: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -38,6 +38,11 @@ def test_approx_distinct_raters_error_bounds(spark, sf, valid_rows):
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
 
 
+def test_movies_with_few_raters_are_counted_exactly(spark):
+    rows = spark.range(0, 40 * 300, 1, 4).selectExpr("string(id) userId", "string(id % 40) movieId", "'4' rating", "'1000' timestamp")
+    assert {r["approx_users"] for r in approx.approx_distinct_raters(rows.unionAll(rows)).collect()} == {300}
+
+
 def test_approx_monthly_active_users_error_bounds(spark, sf):
     valid = [tuple(r) for r in valid_ratings(read_raw(spark, sf, "ratings"), read_raw(spark, sf, "rating_updates")).collect()]
     exact = defaultdict(set)
