@@ -11,8 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_views
-from helpers import same_rows
+from helpers import duck_views, same_rows
 from reelhouse.functions.tags import normal_form
 from reelhouse.operators.running import totals_before
 from reelhouse.plans import catalogue, export, feed, shifts, tag_variants
