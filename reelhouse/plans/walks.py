@@ -22,37 +22,47 @@ def movie_walk_ranking(likes: DataFrame, seeds: Sequence[int], restart: float =
     the movie or user it is at. Seeds without a link give no rows, equal scores
     go by movieId.
 
-    The shares solve a linear system. Two steps lead from movies to movies, and
-    the eigenvalues of that are known to lie between 0 and 1, so Chebyshev's
-    iteration gains a digit with every two rounds, where following the walk gains
-    one in 14 steps. A round sums over the links of each user, then of each
-    movie, with partial sums before the shuffle. All seeds share the rounds, at
-    one number a seed and movie: pass some dozens at a time.
+    The shares solve a linear system. Steps from movie to movie are symmetric once
+    shares are weighed by one over a movie's links, so conjugate gradients solve it.
+    They adapt to the links: where movies mix well, a round gains more than a digit.
+    A round sums over the links of each user, then of each movie, with partial sums
+    before the shuffle. Rounds end when what is left of the system proves every
+    score to be within ``accuracy``. All seeds share the rounds, at a few numbers a
+    seed and movie: pass some dozens at a time.
     """
     links = materialize(likes.select(F.col("userId").cast("long").alias("userId"), F.col("movieId").cast("long").alias("movieId")).dropna().distinct())
     places = range(len(seeds))
     keep = (1 - restart) ** 2
-    start = F.array(*(F.when(F.col("movieId") == s, F.lit(restart)).otherwise(0.0) for s in seeds))
-    # The system's eigenvalues lie between 1 - keep and 1.
-    step, radius = 2 / (2 - keep), keep / (2 - keep)
-    gain = radius / (1 + (1 - radius**2) ** 0.5)
 
     def each(make) -> Column:
         return F.array(*(make(i) for i in places))
 
-    state = materialize(links.groupBy("movieId").agg(F.count(F.lit(1)).alias("links")).select(
-        "movieId", "links", each(lambda i: start[i] * step).alias("now"), each(lambda i: F.lit(0.0)).alias("before")))
-    weight, error = 2.0, 2 * gain
-    while error > accuracy:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        sent = state.select("movieId", each(lambda i: F.col("now")[i] / F.col("links")).alias("sent"))
+    start = each(lambda i: F.when(F.col("movieId") == seeds[i], F.lit(restart)).otherwise(0.0))
+    score, rest, way, change = (F.col(c) for c in ("score", "rest", "way", "change"))
+    state = links.groupBy("movieId").agg(F.count(F.lit(1)).alias("links")).select(
+        "movieId", "links", each(lambda i: F.lit(0.0)).alias("score"), start.alias("rest"), start.alias("way"))
+    open_seeds = True
+    while open_seeds:
+        sent = state.select("movieId", each(lambda i: way[i] / F.col("links")).alias("sent"))
         users = links.join(sent, "movieId").groupBy("userId").agg(each(lambda i: F.sum(F.col("sent")[i]) / F.count(F.lit(1))).alias("sent"))
         moved = links.join(users, "userId").groupBy("movieId").agg(each(lambda i: F.sum(F.col("sent")[i])).alias("moved"))
-        now, before = F.col("now"), F.col("before")
-        after = each(lambda i: weight * (step * (start[i] + keep * F.col("moved")[i] - now[i]) + now[i] - before[i]) + before[i])
-        state = materialize(state.join(moved, "movieId").select("movieId", "links", after.alias("now"), now.alias("before")))
-        error *= gain
-    scores = state.select("movieId", F.posexplode("now").alias("place", "score"))
+        state = materialize(state.join(moved, "movieId").select("movieId", "links", score, rest, way, each(lambda i: way[i] - keep * F.col("moved")[i]).alias("change")))
+        products = [each(lambda i, a=a, b=b: F.sum(a[i] * b[i] / F.col("links"))) for a, b in ((rest, rest), (way, change), (rest, change), (change, change))]
+        most, *found = state.agg(F.max("links"), *products).first()
+        # No error of a score passes the square root of this times the weighed rest.
+        factor = (most or 0) / (1 - keep) ** 2
+        steps, turns, open_seeds = [], [], False
+        for now, along, across, square in zip(*found, strict=True):
+            done = not now or factor * now <= accuracy**2
+            step = 0.0 if done else now / along
+            # Rounding hides what is smaller: the next round measures it.
+            left = 0.0 if done else max(now - 2 * step * across + step**2 * square, 1e-14 * now)
+            steps.append(step)
+            turns.append(0.0 if done else left / now)
+            open_seeds |= factor * left > accuracy**2
+        after = state.select("movieId", "links", each(lambda i: score[i] + steps[i] * way[i]).alias("score"), each(lambda i: rest[i] - steps[i] * change[i]).alias("rest"), "way")
+        state = after.withColumn("way", each(lambda i: rest[i] + turns[i] * way[i]))
+    scores = state.select("movieId", F.posexplode("score").alias("place", "score"))
     scores = scores.select(F.array(*(F.lit(s).cast("long") for s in seeds))[F.col("place")].alias("seed"), "movieId", "score")
     # Movies with the same links differ by rounding only: they are equal here.
     best = Window.partitionBy("seed").orderBy(F.round("score", 12).desc(), "movieId")

@@ -49,6 +49,19 @@ def test_walks_with_ties_and_parts(spark):
     assert_same_walks(walks.movie_walk_ranking(df, [1, 5, 8, 44]).collect(), dense_walks(links, [1, 5, 8, 44]))
 
 
+def test_walks_take_few_rounds_where_movies_mix(spark, monkeypatch):
+    # Made-up likes: 80 users with ten of 60 movies each, and a long chain of movies apart from them.
+    rnd = np.random.default_rng(5)
+    links = [(u, int(m)) for u in range(80) for m in rnd.choice(60, 10, replace=False)]
+    chain = [(1000 + k, 1000 + k + i) for k in range(40) for i in (0, 1)]
+    rounds, store = [], walks.materialize
+    monkeypatch.setattr(walks, "materialize", lambda df: rounds.append(df) or store(df))
+    for likes, seeds, most in ((links, [1, 2], 12), (links + chain, [1, 1020], 22)):
+        rounds.clear()
+        assert_same_walks(walks.movie_walk_ranking(spark.createDataFrame(likes, "userId bigint, movieId bigint"), seeds).collect(), dense_walks(likes, seeds))
+        assert len(rounds) <= most
+
+
 def key(record):
     return tuple((x is not None, x or "") for x in (record[1], record[2], record[0]))
 
