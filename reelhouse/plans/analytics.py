@@ -97,16 +97,25 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 
 def user_activity_stats(ratings: DataFrame) -> DataFrame:
     """Per user: valid ratings, distinct movies, mean, first and last time,
-    and distinct UTC active days."""
-    v = valid_ratings(ratings).withColumn("_day", utc_date("ts"))
-    return v.groupBy("userId").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.countDistinct("movieId").alias("distinct_movies"),
-        F.avg("rating").alias("avg_rating"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.countDistinct("_day").alias("active_days"),
+    and distinct UTC active days.
+
+    Nearly every rating is a user and movie of its own, so grouping before the
+    shuffle would only fill memory: rows are dealt by both first. Days are dealt
+    and counted on their own, so no task holds a rating once for each count.
+    """
+    valid = valid_ratings(ratings)
+    movies = valid.select("userId", "movieId", "rating", "ts").repartition("userId", "movieId").groupBy("userId", "movieId").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
+    users = movies.groupBy("userId").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count(F.lit(1)).alias("distinct_movies"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"),
+        F.min("first").alias("first_ts"),
+        F.max("last").alias("last_ts"),
     )
+    days = valid.select("userId", utc_date("ts").alias("day")).repartition("userId", "day").distinct().groupBy("userId").agg(F.count("day").alias("active_days"))
+    return users.join(days, "userId")
 
 
 def movies_per_release_year(movies: DataFrame) -> DataFrame:

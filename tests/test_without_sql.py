@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ratings import valid_ratings
-from reelhouse.plans import approx, graph, models, similarity, tags
+from reelhouse.plans import analytics, approx, graph, models, similarity, tags
 from reelhouse.sources.raw import read_raw
 
 RATINGS = "userId string, movieId string, rating string, timestamp string"
@@ -395,3 +395,14 @@ def test_movies_that_share_a_common_tag_are_not_written_out_in_pairs(spark):
     assert found.count() == 900
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
+
+
+def test_user_activity_holds_each_rating_once(spark):
+    # Made-up ratings: a repeated row, two movies on one day, and a time in milliseconds, which has no date.
+    rows = [("1", "7", "4.0", "1500000000"), ("1", "7", "4.0", "1500000000"), ("1", "8", "2.5", "1500000100"),
+            ("1", "8", "3.0", "1600000000"), ("2", "7", "5.0", "1500000000000"), ("x", "7", "5.0", "1500000000")]
+    found = analytics.user_activity_stats(spark.createDataFrame(rows, RATINGS))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 4, 2, 3.375, 1500000000, 1600000000, 2), (2, 1, 1, 5.0, 1500000000000, 1500000000000, 0)]
+    # No rating is held several times, once for each thing that is counted.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
