@@ -406,3 +406,10 @@ def test_user_activity_holds_each_rating_once(spark):
         (1, 4, 2, 3.375, 1500000000, 1600000000, 2), (2, 1, 1, 5.0, 1500000000000, 1500000000000, 0)]
     # No rating is held several times, once for each thing that is counted.
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reading_tasks_group_no_similar_movies(spark):
+    rows = [(str(u), str(m), "4.0", "1500000000") for u in range(25) for m in (1, 2) for _ in range(2)]
+    found = similarity.approx_similar_movies(spark.createDataFrame(rows, RATINGS))
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 1.0)]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
