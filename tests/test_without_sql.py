@@ -5,8 +5,10 @@ force in Python, against error bounds, or for round trips and sanity."""
 import math
 import os
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,6 +257,28 @@ def test_recommendations_equal_brute_force_in_any_blocks(spark):
         assert {(r["userId"], r["rank"], r["movieId"]) for r in got} == want and len(got) == len(want)
 
 
+def test_best_movies_of_large_blocks_are_found_without_sorting_each_user(monkeypatch):
+    # Made-up factors of whole numbers, so that many movies tie. User 0 has rated all but five movies.
+    rnd = np.random.default_rng(6)
+    users, movies = rnd.integers(-2, 4, (40, 3)).astype("f4"), rnd.integers(-3, 4, (900, 3)).astype("f4")
+    score = users @ movies.T
+    rated = {0: set(range(5, 900))} | {u: set(np.argsort(-score[u])[: 9 * u].tolist()) for u in range(1, 40)}
+    factors = [[row.tolist() for row in f] for f in (users, movies)]
+    kind = pa.list_(pa.struct([("predicted", pa.float64()), ("movieId", pa.int32())]))
+    best, sorts = pa.array([[]] * 40, kind), []
+    real = np.partition
+    monkeypatch.setattr(np, "partition", lambda a, *k, **kw: sorts.append(a.shape) or real(a, *k, **kw))
+    for block in (np.arange(400, 900), np.arange(400)):
+        places = pa.array([[m - int(block[0]) for m in sorted(rated[u]) if m in block] for u in range(40)], pa.list_(pa.int32()))
+        batch = pa.RecordBatch.from_arrays(
+            [pa.array(range(40), pa.int32()), pa.array(factors[0], pa.list_(pa.float32())), best, places], names=["userId", "features", "best", "rated"])
+        (out,) = models._best_unrated(SimpleNamespace(value=(block.astype("i4"), movies[block])), 10)(iter([batch]))
+        best = out.column("best")
+    want = [sorted((-score[u, m], m) for m in set(range(900)) - rated[u])[:10] for u in range(40)]
+    assert [[(-e["predicted"], e["movieId"]) for e in row] for row in best.to_pylist()] == want
+    assert len(sorts) <= 2 and all(shape[1] < 20 for shape in sorts)
+
+
 def _low_rank_ratings(spark, n_users=120, n_movies=60, seed=3):
     """Made-up ratings from two user tastes over two movie kinds, so a
     factor model, neighbours and clusters have a known structure."""
