@@ -308,6 +308,20 @@ def test_als_beats_the_mean_on_held_out_ratings(spark):
     assert pred.count() > 0 and err["model"] < 0.6 * err["mean"]
 
 
+def test_als_reads_the_ratings_once(spark):
+    df = _low_rank_ratings(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    models.als_rating_model(df.mapInArrow(count, df.schema), max_iter=2).collect()
+    assert read.value == df.count()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_recommendations_follow_taste(spark):
     df = _low_rank_ratings(spark)
     recs = models.top_n_recommendations(df, n=5).collect()
