@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.operators import nearest
 from reelhouse.operators.ratings import valid_ratings
 from reelhouse.plans import analytics, approx, graph, models, similarity, tags
 from reelhouse.sources.raw import read_raw
@@ -383,6 +384,22 @@ def test_neighbours_of_users_without_circles(spark):
     assert [u for u in range(1200) if got[u] != np.argsort(-exact[u], kind="stable")[:20].tolist()] == []
 
 
+def test_many_users_are_compared_in_larger_blocks(spark, monkeypatch):
+    copies = spark.sparkContext.accumulator(0)
+
+    def count(n, positive):
+        def run(table):
+            copies.add(len(table))
+            return pa.table({"id": pa.array([], pa.int32()), "other": pa.array([], pa.int32()), "near": pa.array([], pa.float64()), "cosine": pa.array([], pa.float64())})
+
+        return run
+
+    monkeypatch.setattr(nearest, "_nearest", count)
+    users = spark.range(3200).select(F.col("id").cast("int").alias("id"), F.lit(1).alias("item"), F.lit(1.0).alias("value"))
+    assert nearest.nearest_by_cosine(users, 3, window=20).collect() == []
+    assert copies.value == 16 * 3200
+
+
 def test_neighbours_of_few_or_no_users(spark):
     df = spark.createDataFrame([("1", "1", "4", "1"), ("2", "1", "4", "1"), ("3", "2", "1", "1"), (None, "x", None, "1")], RATINGS)
     got = similarity.user_similarity_neighbors(df).collect()
